@@ -247,3 +247,35 @@ def activity_counts(users: DataFrame, sources: dict) -> DataFrame:
         out = out.join(counts, "user_uid", "left")
     return out.select("user_uid", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)
                                     for n in sources])
+
+
+def cumulative_by_horizon(cohort: DataFrame, daily: DataFrame, horizons) -> DataFrame:
+    """Long (user_uid, horizon, x): watch through calendar days 1..horizon for every cohort
+    user and horizon, 0 when none.
+
+    Each user's (at most one per trial day) daily rows are gathered into one
+    short array, so every horizon is summed from that row without re-scanning
+    views or joining per horizon.
+    """
+    per_user = daily.groupBy("user_uid").agg(
+        F.collect_list(F.struct("day", "watch_seconds")).alias("_d"))
+    hs = F.array(*[F.lit(int(h)) for h in horizons])
+    out = cohort.select("user_uid").join(per_user, "user_uid", "left")
+    summed = F.transform(hs, lambda h: F.struct(h.alias("horizon"), F.aggregate(
+        F.filter(F.coalesce(F.col("_d"), F.array().cast("array<struct<day:int,"
+                                                          "watch_seconds:double>>")),
+                 lambda e: e["day"] <= h),
+        F.lit(0.0), lambda acc, e: acc + e["watch_seconds"]).alias("x")))
+    return out.select("user_uid", F.explode(summed).alias("_h")).select(
+        "user_uid", "_h.horizon", "_h.x")
+
+
+def engagement_scores(views: DataFrame) -> DataFrame:
+    """Per viewer (non-null class ids only): distinct classes, view rows and mean completion
+    (views with a null or zero length or a null watch are skipped)."""
+    v = views.where(F.col("uid").isNotNull() & F.col("class_id").isNotNull())
+    comp = F.when((F.col("video_duration") != 0) & F.col("sum").isNotNull(),
+                  F.col("sum") / F.col("video_duration"))
+    return v.groupBy("uid").agg(F.count_distinct("class_id").alias("n_classes"),
+                                F.count(F.lit(1)).alias("n_views"),
+                                F.avg(comp).alias("mean_completion"))

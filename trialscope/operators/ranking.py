@@ -109,13 +109,14 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     wanted = wanted.select(*group_cols, "p", pos.alias("_pos"),
                            F.floor(pos).cast("long").alias("_r0"),
                            F.ceil(pos).cast("long").alias("_r1"))
-    ends = wanted.select(*group_cols, "p", "_pos", "_r0", "_r1",
-                         F.explode(F.array(F.col("_r0"), F.col("_r1"))).alias("_r"))
+    gk = [f"_g{i}" for i in range(len(group_cols))]
+    ends = wanted.select(*[F.col(g).alias(k) for g, k in zip(group_cols, gk)], "p", "_pos",
+                         "_r0", F.explode(F.array(F.col("_r0"), F.col("_r1"))).alias("_r"))
     ends = bounded_broadcast(ends)
-    cond = [ranked[g].eqNullSafe(ends[g]) for g in group_cols] + [
-        ends["_r"] >= ranked["_lo"], ends["_r"] < ranked["_hi"]]
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group_cols, gk)] + [
+        F.col("_r") >= F.col("_lo"), F.col("_r") < F.col("_hi")]
     hit = ranked.join(ends, cond, "inner").select(
-        *[ends[g] for g in group_cols], "p", "_pos", "_r0", "_r", "_v")
+        *[F.col(k).alias(g) for g, k in zip(group_cols, gk)], "p", "_pos", "_r0", "_r", "_v")
     agg = hit.groupBy(*group_cols, "p", "_pos", "_r0").agg(
         F.min(F.struct("_r", "_v")).alias("_a"), F.max(F.struct("_r", "_v")).alias("_b"))
     value = F.col("_a._v") + (F.col("_pos") - F.col("_r0")) * (F.col("_b._v") - F.col("_a._v"))

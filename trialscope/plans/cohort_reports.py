@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from trialscope.functions.columns import elapsed_days, md5_prefix
 from trialscope.operators.cohort import OFFER_NAMES, cancellation_features
 from trialscope.operators.features import cohort_views
-from trialscope.operators.reports import (conversion_by_bucket, conversion_by_dimensions,
-                                          crosstab, top_sources, value_counts)
+from trialscope.operators.reports import conversion_by_bucket, crosstab, top_sources, value_counts
 from trialscope.operators.sampling import sample_by_hash, train_test_split
 from trialscope.plans.common import COHORT_SQL, cohort, table
 
@@ -195,29 +194,6 @@ SELECT (row_number() OVER (ORDER BY size DESC, referral_source COLLATE "C" ASC))
 FROM g ORDER BY size DESC, referral_source COLLATE "C" ASC LIMIT 20"""
 
 
-def conversion_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort users and conversion rate overall and per channel, country, platform, trial
-    length and preferred category, ranked by rate within each dimension."""
-    from trialscope.operators.features import class_profile
-    c = cohort(spark, data_dir, extra=["sub_utm_channel"])
-    meta = (table(spark, data_dir, "subs_meta")
-            .groupBy("user_uid")
-            .agg(F.max("signup_country_name").alias("country"),
-                 F.max("signup_platform").alias("platform")))
-    prof = class_profile(table(spark, data_dir, "video_views"),
-                         table(spark, data_dir, "classes")).select(
-        F.col("uid").alias("user_uid"), "preferred_category")
-    users = c.join(meta, "user_uid", "left").join(prof, "user_uid", "left")
-    return conversion_by_dimensions(users, {
-        "all": F.lit("all"),
-        "channel": F.col("sub_utm_channel"),
-        "country": F.col("country"),
-        "platform": F.col("platform"),
-        "trial_length": F.col("trial_length_days"),
-        "preferred_category": F.col("preferred_category"),
-    })
-
-
 def offer_name(length_col: str = "trial_length_days"):
     expr = None
     for days, name in OFFER_NAMES.items():
