@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import HASH_SPACE, md5_prefix
@@ -75,17 +75,20 @@ def oversample(df: DataFrame, by: list[str], label: str = "success", key: str =
     floor(M / m) copies and the first M mod m of them (md5 order) one more.
     Adds ``copies``; a group with one class is returned with copies 1.
     """
-    counts = df.groupBy(*by, label).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = counts.groupBy(*by).agg(F.max("_n").alias("_M"), F.min("_n").alias("_m"),
-                                    F.count(F.lit(1)).alias("_k"))
-    tagged = df.join(counts, [*by, label]).join(sizes, by)
+    grp = Window.partitionBy(*by)
+    counts = df.groupBy(*by, label).agg(F.count(F.lit(1)).alias("_n")).select(
+        *by, label, "_n", F.max("_n").over(grp).alias("_big"),
+        F.min("_n").over(grp).alias("_small"), F.count(F.lit(1)).over(grp).alias("_k"))
+    tagged = df.join(F.broadcast(counts), [*by, label])
     h = tagged.withColumn("_h", md5_prefix(key))
     pos = row_positions(h, [*by, label], "_h", [key], name="_pos")
-    minority = (F.col("_k") == 2) & (F.col("_n") == F.col("_m")) & (F.col("_M") != F.col("_m"))
-    base = F.floor(F.col("_M") / F.col("_m"))
-    extra = F.when(F.col("_pos") <= F.pmod(F.col("_M"), F.col("_m")), F.lit(1)).otherwise(0)
+    minority = ((F.col("_k") == 2) & (F.col("_n") == F.col("_small"))
+                & (F.col("_big") != F.col("_small")))
+    base = F.floor(F.col("_big") / F.col("_small"))
+    extra = F.when(F.col("_pos") <= F.pmod(F.col("_big"), F.col("_small")), F.lit(1)).otherwise(
+        F.lit(0))
     copies = F.when(minority, base + extra).otherwise(F.lit(1)).cast("long")
-    return pos.withColumn("copies", copies).drop("_n", "_M", "_m", "_k", "_h", "_pos")
+    return pos.withColumn("copies", copies).drop("_n", "_big", "_small", "_k", "_h", "_pos")
 
 
 def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:

@@ -200,3 +200,68 @@ def offer_name(length_col: str = "trial_length_days"):
         expr = (F.when(F.col(length_col) == days, F.lit(name)) if expr is None
                 else expr.when(F.col(length_col) == days, F.lit(name)))
     return expr
+
+
+def minority_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training users per segment with the copies that balance the two outcome classes."""
+    from trialscope.operators.sampling import oversample
+    train = train_test_split(cohort(spark, data_dir)).where(F.col("split") == "train")
+    return oversample(train, ["segment"]).select("user_uid", "segment", "success", "copies")
+
+
+def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights n / (2 n_class) of the training users of each segment."""
+    from trialscope.models.training import class_weight_table
+    train = train_test_split(cohort(spark, data_dir)).where(F.col("split") == "train")
+    return class_weight_table(train, ["segment"])
+
+
+CLASS_BALANCE_WEIGHTS_SQL = f"""WITH {COHORT_SQL}, {HOLDOUT_SQL},
+t AS (SELECT * FROM split WHERE split = 'train')
+SELECT segment, success, count(*) AS n_class,
+  (SELECT count(*) FROM t x WHERE x.segment = t.segment) / (2.0 * count(*)) AS weight
+FROM t GROUP BY segment, success"""
+
+
+def one_hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flag per channel seen among cohort users (exact values); null gives all zeros."""
+    from trialscope.operators.encoding import one_hot_long, vocabulary
+    c = cohort(spark, data_dir, extra=["sub_utm_channel"]).persist()
+    return one_hot_long(c, "user_uid", "sub_utm_channel", vocabulary(c, "sub_utm_channel"))
+
+
+ONE_HOT_CHANNELS_SQL = f"""WITH {COHORT_SQL}
+SELECT c.user_uid, v.value, CASE WHEN c.sub_utm_channel = v.value THEN 1 ELSE 0 END AS flag
+FROM cohort c CROSS JOIN (SELECT DISTINCT sub_utm_channel AS value FROM cohort
+                          WHERE sub_utm_channel IS NOT NULL) v"""
+
+
+def channel_group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags of the five largest channels and the four kept countries, each with a rest
+    flag that also catches nulls."""
+    from trialscope.operators.encoding import KEPT_COUNTRIES, group_flags, top_values
+    c = cohort(spark, data_dir, extra=["sub_utm_channel"]).persist()
+    top = top_values(c, "sub_utm_channel", 5)
+    meta = table(spark, data_dir, "subs_meta").groupBy("user_uid").agg(
+        F.max("signup_country_name").alias("country"))
+    users = c.join(meta, "user_uid", "left")
+    return (group_flags(users, "user_uid", "sub_utm_channel", top, "channel")
+            .unionByName(group_flags(users, "user_uid", "country", KEPT_COUNTRIES, "country")))
+
+
+CHANNEL_GROUP_FLAGS_SQL = f"""WITH {COHORT_SQL},
+top AS (
+  SELECT sub_utm_channel AS v FROM cohort WHERE sub_utm_channel IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, v COLLATE "C" LIMIT 5
+), meta AS (SELECT user_uid, max(signup_country_name) AS country FROM subs_meta GROUP BY 1),
+u AS (SELECT c.user_uid, c.sub_utm_channel AS ch, m.country FROM cohort c LEFT JOIN meta m
+      USING (user_uid)),
+k AS (SELECT * FROM (VALUES ('United States'), ('United Kingdom'), ('Canada'), ('India')) k(v))
+SELECT u.user_uid, 'channel=' || top.v AS flag_name, CASE WHEN u.ch = top.v THEN 1 ELSE 0 END AS flag
+FROM u, top
+UNION ALL SELECT user_uid, 'channel_other',
+  CASE WHEN ch IS NOT NULL AND ch IN (SELECT v FROM top) THEN 0 ELSE 1 END FROM u
+UNION ALL SELECT u.user_uid, 'country=' || k.v, CASE WHEN u.country = k.v THEN 1 ELSE 0 END
+FROM u, k
+UNION ALL SELECT user_uid, 'country_other',
+  CASE WHEN country IS NOT NULL AND country IN (SELECT v FROM k) THEN 0 ELSE 1 END FROM u"""
