@@ -32,5 +32,5 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
 
 
 def prob_one(col: str = "probability"):
-    """P(class 1) from an MLlib probability vector."""
-    return vector_to_array(F.col(col))[1]
+    """P(class 1) from an MLlib probability vector; 0 when the model saw only class 0."""
+    return F.coalesce(F.get(vector_to_array(F.col(col)), F.lit(1)), F.lit(0.0))

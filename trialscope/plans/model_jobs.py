@@ -42,7 +42,9 @@ def model_inputs(spark: SparkSession, data_dir: str, vocab: dict | None = None):
         table(spark, data_dir, "starts"), table(spark, data_dir, "video_views"),
         table(spark, data_dir, "classes"), table(spark, data_dir, "subs_meta"),
         channels=vocab.get("channels"), subcategories=vocab.get("subcategories"))
-    wide = train_test_split(wide).persist()
+    # Cut the lineage before iterative fitting: tasks then ship a short plan, and a
+    # lost executor recomputes from the checkpoint instead of from the raw tables.
+    wide = train_test_split(wide).checkpoint(eager=True)
     cols = [c for n, c in features.items() if n != "trial_length_days"]
     watch = [c for n, c in features.items() if n.startswith(("watch_day_", "length_day_"))]
     return wide, features, cols, watch, vocab
@@ -111,7 +113,7 @@ def tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_uid", "segment", "success",
         *[F.coalesce(F.col(x), F.lit(0)).cast("double").alias(x) for x in ENGAGEMENT_FEATURES],
         *[F.coalesce(F.col(x), F.lit(0.0)).alias(x) for x in DAY_FEATURES])
-    return train_test_split(rows).persist()
+    return train_test_split(rows).checkpoint(eager=True)
 
 
 def decision_tree_classifier(spark: SparkSession, data_dir: str, max_depth: int | None = 5,
@@ -220,7 +222,7 @@ def search_segment(train: DataFrame, cols: list[str], grid: dict, folds: int = 5
                    parallelism: int = 4) -> list[tuple]:
     """(candidate, mean_score, std_score) of every grid candidate: class-1 precision over
     stratified folds of the training rows, weighted fits."""
-    folded = stratified_folds(train, [], folds=folds).persist()
+    folded = stratified_folds(train, [], folds=folds).checkpoint(eager=True)
     cands = grid_candidates(grid)
     jobs = [(i, k) for i in range(len(cands)) for k in range(folds)]
 
@@ -232,7 +234,6 @@ def search_segment(train: DataFrame, cols: list[str], grid: dict, folds: int = 5
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, jobs))
-    folded.unpersist()
     out = []
     for i, cand in enumerate(cands):
         s = [v for j, v in results if j == i]

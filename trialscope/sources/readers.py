@@ -69,14 +69,14 @@ def read_table(spark: SparkSession, path: str, spec: dict, fmt: str = "parquet")
     return apply_spec(raw, spec)
 
 
-def read_shards(spark: SparkSession, folder: str, pattern: str, spec: dict,
-                fmt: str = "parquet") -> DataFrame:
-    """All files of ``folder`` whose name matches the glob ``pattern``, as one table."""
-    reader = spark.read.format(fmt).option("pathGlobFilter", pattern).option(
-        "recursiveFileLookup", True)
+def read_shards(spark: SparkSession, pattern: str, spec: dict, fmt: str = "parquet"
+                ) -> DataFrame:
+    """Every file (or folder of files) matching the path glob ``pattern``, as one table
+    read by a column spec; the shards are one multi-file scan."""
+    reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-    return apply_spec(reader.load(folder), spec)
+    return apply_spec(reader.load(pattern), spec)
 
 
 def read_tolerant(spark: SparkSession, path: str, schema: str) -> DataFrame:
