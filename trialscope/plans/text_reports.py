@@ -68,4 +68,25 @@ df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1),
 raw AS (SELECT class_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS r FROM tf JOIN df USING (term), n)
 SELECT class_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY class_id)) AS weight FROM raw"""
 
-COHORT_FOR_SENTIMENT_SQL = COHORT_SQL
+
+
+def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 30,
+                          stop_words=DEFAULT_STOP_WORDS) -> DataFrame:
+    """Topics of class descriptions: TF-IDF, a k-topic non-negative factorisation, the ten
+    heaviest terms of each topic, and each class's dominant topic with its top-teacher
+    flag and creation year."""
+    from trialscope.models.topics import dominant_topic, nmf, top_terms
+    classes = table(spark, data_dir, "classes")
+    weights = tfidf(classes, "class_id", "description", stop_words)
+    w, h, _ = nmf(weights.select(F.col("class_id").alias("doc"), "term",
+                                 F.col("weight").alias("x")), k=k, max_iter=max_iter)
+    terms = (top_terms(h, 10).groupBy("topic")
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
+             .select("topic", F.transform("_t", lambda e: e["term"]).alias("top_terms")))
+    dom = w.select(F.col("doc").alias("class_id"), dominant_topic(w).alias("topic"),
+                   F.array_max("f").alias("topic_weight"))
+    info = classes.select("class_id", "is_top_teacher",
+                          F.year("create_time").alias("created_year"))
+    return (dom.join(terms, "topic", "left").join(info, "class_id", "left")
+            .select("class_id", "topic", "topic_weight", "top_terms", "is_top_teacher",
+                    "created_year"))
