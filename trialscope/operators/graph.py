@@ -50,24 +50,25 @@ def degree_centrality(edges: DataFrame, src: str = "follower_uid", dst: str = "t
         (F.coalesce(F.col("out_edges"), zero) / denom).alias("out_centrality"))
 
 
-def _authority(w: DataFrame, hub: DataFrame) -> DataFrame:
-    """Authority from hubs, scaled to sum 1 (all 0 when there is no weight)."""
-    raw = (w.join(hub.withColumnRenamed("uid", "src"), "src")
-           .groupBy(F.col("dst").alias("uid"))
-           .agg(F.sum(F.col("weight") * F.col("hub")).alias("a")))
-    total = raw.agg(F.sum("a")).collect()[0][0] or 0.0
-    scaled = F.col("a") / F.lit(total) if total else F.lit(0.0)
-    return raw.select("uid", scaled.alias("authority"))
-
-
-def _hub(w: DataFrame, auth: DataFrame) -> DataFrame:
-    """Hubs from authorities, scaled to sum 1 (all 0 when there is no weight)."""
-    raw = (w.join(auth.withColumnRenamed("uid", "dst"), "dst")
-           .groupBy(F.col("src").alias("uid"))
-           .agg(F.sum(F.col("weight") * F.col("authority")).alias("h")))
-    total = raw.agg(F.sum("h")).collect()[0][0] or 0.0
-    scaled = F.col("h") / F.lit(total) if total else F.lit(0.0)
-    return raw.select("uid", scaled.alias("hub"))
+def _scaled(raw: DataFrame, value: str, name: str) -> DataFrame:
+    """Scales a score column to sum 1 (all 0 when the total is 0)."""
+    total = raw.agg(F.sum(value)).collect()[0][0] or 0.0
+    scaled = F.col(value) / F.lit(total) if total else F.lit(0.0)
+    return raw.select("uid", scaled.alias(name))
+
+
+def _authority_raw(w: DataFrame, hub: DataFrame) -> DataFrame:
+    """Unscaled authority: sum of w x hub over each node's in-edges."""
+    return (w.join(hub.withColumnRenamed("uid", "src"), "src")
+            .groupBy(F.col("dst").alias("uid"))
+            .agg(F.sum(F.col("weight") * F.col("hub")).alias("a")))
+
+
+def _hub_raw(w: DataFrame, auth: DataFrame, value: str) -> DataFrame:
+    """Unscaled hub: sum of w x authority over each node's out-edges."""
+    return (w.join(auth.withColumnRenamed("uid", "dst"), "dst")
+            .groupBy(F.col("src").alias("uid"))
+            .agg(F.sum(F.col("weight") * F.col(value)).alias("h")))
 
 
 def hits(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid",
@@ -78,9 +79,13 @@ def hits(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid",
     over in-edges and hub(u) = sum of w x authority(v) over out-edges, each
     scaled to sum 1. Stops when the hub vector moves less than ``tol`` in total
     absolute value, or after ``max_iter`` rounds. Nodes without out-edges
-    have hub 0, without in-edges authority 0. Hub tables are cached between
-    rounds and written to the checkpoint folder every ``checkpoint_every``
-    rounds, which cuts the lineage and survives lost executors.
+    have hub 0, without in-edges authority 0.
+
+    Scaling the authorities does not change the scaled hubs, so each round is
+    one pass (two joins, two group-bys, one sum) plus one pass for the change.
+    Hub tables are cached between rounds and written to the checkpoint folder
+    every ``checkpoint_every`` rounds, which cuts the lineage and survives lost
+    executors.
     """
     w = edge_weights(edges, src, dst).persist()
     nodes = nodes_of(edges, src, dst).persist()
@@ -88,7 +93,8 @@ def hits(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid",
     hub = nodes.select("uid", F.lit(1.0 / max(n, 1)).alias("hub"))
     used = hub
     for step in range(1, max_iter + 1):
-        new_hub = _hub(w, _authority(w, hub))
+        raw = _hub_raw(w, _authority_raw(w, hub), "a").persist()
+        new_hub = _scaled(raw, "h", "hub")
         if step % checkpoint_every == 0:
             new_hub = new_hub.checkpoint(eager=True)
         else:
@@ -96,12 +102,13 @@ def hits(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid",
         change = (new_hub.join(hub.withColumnRenamed("hub", "old"), "uid", "full")
                   .agg(F.sum(F.abs(F.coalesce(F.col("hub"), F.lit(0.0))
                                    - F.coalesce(F.col("old"), F.lit(0.0))))).collect()[0][0])
+        raw.unpersist()
         if used is not hub:
             used.unpersist()
         used, hub = hub, new_hub
         if change is not None and change < tol:
             break
-    auth = _authority(w, used)
+    auth = _scaled(_authority_raw(w, used), "a", "authority")
     return (nodes.join(hub, "uid", "left").join(auth, "uid", "left")
             .select("uid", F.coalesce(F.col("hub"), F.lit(0.0)).alias("hub"),
                     F.coalesce(F.col("authority"), F.lit(0.0)).alias("authority")))

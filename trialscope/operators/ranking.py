@@ -88,17 +88,20 @@ def row_positions(df: DataFrame, group_cols: list[str], order_col: str, tie_cols
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: list[float], blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                    probs: list[float], blocks: int = DEFAULT_BLOCKS,
+                    weight: str | None = None) -> DataFrame:
     """Exact quantiles per group, linear interpolation at rank p x (n - 1) (0-based).
 
-    Values are first counted per distinct value, then ranked with block running
-    totals; the wanted order statistics are fetched by a join on the group and
-    the rank range. Nulls are ignored. Returns (group_cols..., p, value).
+    Values are first counted per distinct value (``weight`` names a column that
+    already holds such counts), then ranked with block running totals; the
+    wanted order statistics are fetched by a join on the group and the rank
+    range. Nulls are ignored. Returns (group_cols..., p, value).
     """
     group_cols = list(group_cols)
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
     vals = df.where(F.col(value_col).isNotNull()).groupBy(
         *group_cols, F.col(value_col).cast("double").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_n"))
+        count.cast("long").alias("_n"))
     ranked = running_totals(vals, group_cols, "_v", ["_n"], blocks=blocks)
     ranked = ranked.select(*group_cols, "_v", (F.col("_n_cum") - F.col("_n")).alias("_lo"),
                            F.col("_n_cum").alias("_hi"))

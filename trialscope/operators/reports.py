@@ -179,30 +179,36 @@ def value_counts(df: DataFrame, cols: dict, null_label: str = "(null)") -> DataF
 
 
 def profile(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: rows, nulls, distinct values, min, max, mean, sample std and exact quartiles."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"{c}__nulls"),
-                 F.count_distinct(F.col(f"`{c}`")).alias(f"{c}__distinct"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
-                 F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std")]
-    stats = df.agg(*aggs)
-    rows = stats.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                 F.col(f"{c}__nulls").alias("nulls"), F.col(f"{c}__distinct").alias("distinct"),
-                 F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"))
-        for c in cols])).alias("s")).select("s.*")
+    """Per column: rows, nulls, distinct values, min, max, mean, sample std and exact
+    quartiles.
+
+    The table is scanned once into (column, value, count) rows; every statistic
+    comes from that much smaller table, so there is one shuffle of the data and
+    no per-column distinct aggregation.
+    """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
         for c in cols])).alias("_m")).select("_m.column_name", "_m.x")
-    q = exact_quantiles(long, ["column_name"], "x", [0.25, 0.5, 0.75])
+    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_n")).persist()
+    nn = F.col("x").isNotNull()
+    n_valid = F.sum(F.when(nn, F.col("_n")))
+    mean = F.sum(F.when(nn, F.col("x") * F.col("_n"))) / n_valid
+    stats = counts.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(~nn, F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.count_if(nn).alias("distinct"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+        n_valid.alias("_c"), mean.alias("mean"),
+        F.sum(F.when(nn, F.col("x") * F.col("x") * F.col("_n"))).alias("_ss"))
+    var = (F.col("_ss") - F.col("_c") * F.col("mean") * F.col("mean")) / (F.col("_c") - 1)
+    stats = stats.withColumn("std", F.when(F.col("_c") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))))
+    q = exact_quantiles(counts.select("column_name", "x", "_n"), ["column_name"], "x",
+                        [0.25, 0.5, 0.75], weight="_n")
     qw = (q.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("value"))
           .withColumnsRenamed({"0.25": "q1", "0.5": "median", "0.75": "q3"}))
-    return rows.join(qw, "column_name", "left").select(
-        "column_name", "rows", "nulls", "distinct", "min", "max", "mean", "std", "q1",
-        "median", "q3")
+    return stats.join(qw, "column_name", "left").select(
+        "column_name", F.col("rows").cast("long"), F.col("nulls").cast("long"), "distinct",
+        "min", "max", "mean", "std", "q1", "median", "q3")
 
 
 def duplicate_keys(df: DataFrame, key: list[str], table_name: str) -> DataFrame:
