@@ -176,7 +176,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, params: dict | N
         train, _ = parts(wide, seg)
         train = train.withColumn("fold", F.pmod(md5_prefix("user_uid"), F.lit(folds)))
         model = clf.fit_pipeline("forest", train, cols, params, weighted=True)
-        fitted = clf.score(model, train)
+        fitted = clf.score(model, train).checkpoint(eager=True)
         acc = fitted.agg(F.avg((F.col("prediction") == F.col("success")).cast("double"))
                          ).collect()[0][0]
         train_auc = auc_of(fitted).get(seg)
@@ -192,7 +192,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, params: dict | N
         allf = scored[0]
         for s in scored[1:]:
             allf = allf.unionByName(s)
-        aucs = [v for v in auc_of(allf).values() if v is not None]
+        aucs = [v for v in auc_of(allf.checkpoint(eager=True)).values() if v is not None]
         mean = sum(aucs) / len(aucs) if aucs else None
         std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
         rows.append((seg, acc, train_auc, mean, std, min(aucs) if aucs else None,
@@ -298,7 +298,8 @@ def train_segments(spark: SparkSession, data_dir: str, model_dir: str, grid: dic
         best_i = max(range(len(res)), key=lambda i: (res[i][1], -i))
         best = grid_candidates(grid)[best_i]
         model = clf.fit_pipeline("forest", train, cols, best, weighted=True, scale="standard")
-        scored = clf.score(model, test).withColumnRenamed("prediction", "predict")
+        scored = clf.score(model, test).withColumnRenamed("prediction", "predict").checkpoint(
+            eager=True)
         m = ev.classification_metrics(scored.withColumn("segment", F.lit(seg))).where(
             F.col("segment") == seg).collect()
         n_test = scored.count()
@@ -423,7 +424,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     allp = scored[0]
     for s in scored[1:] + [knn]:
         allp = allp.unionByName(s)
-    allp = allp.withColumn("key", F.concat_ws("|", "segment", "model"))
+    # Score every model once; the accuracy and AUC passes then read the stored scores.
+    allp = allp.withColumn("key", F.concat_ws("|", "segment", "model")).checkpoint(eager=True)
     acc = allp.groupBy("segment", "model", "key").agg(
         F.count(F.lit(1)).alias("test_users"),
         F.avg((F.col("prediction") == F.col("success")).cast("double")).alias("accuracy"))
