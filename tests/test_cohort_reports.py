@@ -27,6 +27,7 @@ MORE = [
     (cr.class_balance_weights, cr.CLASS_BALANCE_WEIGHTS_SQL),
     (cr.one_hot_channels, cr.ONE_HOT_CHANNELS_SQL),
     (cr.channel_group_flags, cr.CHANNEL_GROUP_FLAGS_SQL),
+    (cr.weekly_channel_conversion, cr.WEEKLY_CHANNEL_CONVERSION_SQL),
 ]
 
 

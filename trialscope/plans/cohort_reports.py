@@ -265,3 +265,44 @@ UNION ALL SELECT u.user_uid, 'country=' || k.v, CASE WHEN u.country = k.v THEN 1
 FROM u, k
 UNION ALL SELECT user_uid, 'country_other',
   CASE WHEN country IS NOT NULL AND country IN (SELECT v FROM k) THEN 0 ELSE 1 END FROM u"""
+
+
+def weekly_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort users, conversions and rate per marketing channel and signup week (weeks start
+    on Monday; every week from the channel's first to its last signup is present), with the
+    trailing four-week mean of the rate, null unless all four weeks have a rate."""
+    from pyspark.sql import Window
+    c = cohort(spark, data_dir, extra=["sub_utm_channel"]).where(
+        F.col("sub_utm_channel").isNotNull())
+    weekly = (c.withColumn("week", F.to_date(F.date_trunc("week", "create_time")))
+              .groupBy(F.col("sub_utm_channel").alias("channel"), "week")
+              .agg(F.count(F.lit(1)).alias("users"),
+                   F.sum("success").cast("long").alias("conversions")))
+    bounds = weekly.groupBy("channel").agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
+    spine = bounds.select("channel", F.explode(F.sequence(
+        "_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    out = spine.join(weekly, ["channel", "week"], "left").select(
+        "channel", "week", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+        F.coalesce("conversions", F.lit(0)).cast("long").alias("conversions"))
+    out = out.withColumn("rate", F.try_divide(F.col("conversions").cast("double"),
+                                              F.col("users").cast("double")))
+    w = Window.partitionBy("channel").orderBy("week").rowsBetween(-3, 0)
+    return out.withColumn("rate_mean4", F.when(F.count("rate").over(w) == 4,
+                                               F.avg("rate").over(w)))
+
+
+WEEKLY_CHANNEL_CONVERSION_SQL = f"""WITH {COHORT_SQL},
+wk AS (
+  SELECT sub_utm_channel AS channel, date_trunc('week', create_time)::DATE AS week,
+    count(*) AS users, sum(success)::BIGINT AS conversions
+  FROM cohort WHERE sub_utm_channel IS NOT NULL GROUP BY 1, 2
+), b AS (SELECT channel, min(week) AS lo, max(week) AS hi FROM wk GROUP BY 1),
+spine AS (SELECT channel, unnest(range(lo, hi + 1, INTERVAL 7 DAY))::DATE AS week FROM b),
+g AS (
+  SELECT s.channel, s.week, coalesce(wk.users, 0) AS users,
+    coalesce(wk.conversions, 0) AS conversions,
+    CASE WHEN coalesce(wk.users, 0) > 0 THEN wk.conversions / wk.users END AS rate
+  FROM spine s LEFT JOIN wk USING (channel, week)
+)
+SELECT *, CASE WHEN count(rate) OVER w = 4 THEN avg(rate) OVER w END AS rate_mean4
+FROM g WINDOW w AS (PARTITION BY channel ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""
