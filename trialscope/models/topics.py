@@ -16,6 +16,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.session import cut_lineage
+
 EPS = 1e-12
 
 
@@ -70,22 +72,22 @@ def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 5
     Returns (W, H, costs); costs holds the squared error after each round when
     ``track_cost`` is set.
     """
-    x = x.select(F.col(doc).alias("doc"), F.col(term).alias("term"),
-                 F.col("x").cast("double").alias("x")).checkpoint(eager=True)
+    x = cut_lineage(x.select(F.col(doc).alias("doc"), F.col(term).alias("term"),
+                             F.col("x").cast("double").alias("x")))
     stats = x.agg(F.count(F.lit(1)).alias("nnz"), F.sum("x").alias("s"),
                   F.sum(F.col("x") * F.col("x")).alias("ss"),
                   F.count_distinct("doc").alias("nd"), F.count_distinct("term").alias("nt")
                   ).collect()[0]
     mean = (stats["s"] or 0.0) / max(stats["nd"] * stats["nt"], 1)
     scale = float(np.sqrt(max(mean, EPS) / k)) * 2.0
-    w = _init(x.select("doc").distinct(), "doc", k, scale, 1).checkpoint(eager=True)
-    h = _init(x.select("term").distinct(), "term", k, scale, 2).checkpoint(eager=True)
+    w = cut_lineage(_init(x.select("doc").distinct(), "doc", k, scale, 1))
+    h = cut_lineage(_init(x.select("term").distinct(), "term", k, scale, 2))
     costs = []
     for step in range(1, max_iter + 1):
         h = _update(h, "term", _project(x, w, "doc", "term"), _gram(w, k))
-        h = h.checkpoint(eager=True) if step % checkpoint_every == 0 else h.persist()
+        h = cut_lineage(h) if step % checkpoint_every == 0 else h.persist()
         w = _update(w, "doc", _project(x, h, "term", "doc"), _gram(h, k))
-        w = w.checkpoint(eager=True) if step % checkpoint_every == 0 else w.persist()
+        w = cut_lineage(w) if step % checkpoint_every == 0 else w.persist()
         if track_cost:
             costs.append(squared_error(x, w, h, k, stats["ss"] or 0.0))
     return w.withColumnRenamed("doc", doc), h.withColumnRenamed("term", term), costs

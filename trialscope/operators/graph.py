@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.session import cut_lineage
+
 
 def edge_weights(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid"
                  ) -> DataFrame:
@@ -96,7 +98,7 @@ def hits(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid",
         raw = _hub_raw(w, _authority_raw(w, hub), "a").persist()
         new_hub = _scaled(raw, "h", "hub")
         if step % checkpoint_every == 0:
-            new_hub = new_hub.checkpoint(eager=True)
+            new_hub = cut_lineage(new_hub)
         else:
             new_hub = new_hub.persist()
         change = (new_hub.join(hub.withColumnRenamed("hub", "old"), "uid", "full")

@@ -265,3 +265,12 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
                  F.col(f"{a}__{b}").alias("corr"))
         for a in cols for b in cols])).alias("c")).select("c.*")
+
+
+def daily_curve(df: DataFrame, by: list[str], day_cols: list[str], value: str = "mean_watch",
+                day_pattern: str = r"(\d+)$") -> DataFrame:
+    """Mean of each per-day column per group, reshaped wide to long with the day number
+    parsed from the column name: (by..., day, value)."""
+    long = df.unpivot([*by], list(day_cols), "_col", "_v")
+    return (long.withColumn("day", F.regexp_extract("_col", day_pattern, 1).cast("int"))
+            .groupBy(*by, "day").agg(F.avg("_v").alias(value)))

@@ -20,7 +20,7 @@ from trialscope.operators.sampling import stratified_folds, train_test_split
 from trialscope.functions.columns import md5_prefix
 from trialscope.plans.common import cohort, table
 from trialscope.plans.engagement_reports import activities, engagement_table
-from trialscope.session import new_run_dir
+from trialscope.session import cut_lineage, new_run_dir
 from trialscope.sources.stages import export_csv, latest_run, write_run
 
 SEGMENT_NAMES = list(SEGMENTS.values())
@@ -44,7 +44,7 @@ def model_inputs(spark: SparkSession, data_dir: str, vocab: dict | None = None):
         channels=vocab.get("channels"), subcategories=vocab.get("subcategories"))
     # Cut the lineage before iterative fitting: tasks then ship a short plan, and a
     # lost executor recomputes from the checkpoint instead of from the raw tables.
-    wide = train_test_split(wide).checkpoint(eager=True)
+    wide = cut_lineage(train_test_split(wide))
     cols = [c for n, c in features.items() if n != "trial_length_days"]
     watch = [c for n, c in features.items() if n.startswith(("watch_day_", "length_day_"))]
     return wide, features, cols, watch, vocab
@@ -113,7 +113,7 @@ def tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_uid", "segment", "success",
         *[F.coalesce(F.col(x), F.lit(0)).cast("double").alias(x) for x in ENGAGEMENT_FEATURES],
         *[F.coalesce(F.col(x), F.lit(0.0)).alias(x) for x in DAY_FEATURES])
-    return train_test_split(rows).checkpoint(eager=True)
+    return cut_lineage(train_test_split(rows))
 
 
 def decision_tree_classifier(spark: SparkSession, data_dir: str, max_depth: int | None = 5,
@@ -176,7 +176,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, params: dict | N
         train, _ = parts(wide, seg)
         train = train.withColumn("fold", F.pmod(md5_prefix("user_uid"), F.lit(folds)))
         model = clf.fit_pipeline("forest", train, cols, params, weighted=True)
-        fitted = clf.score(model, train).checkpoint(eager=True)
+        fitted = cut_lineage(clf.score(model, train))
         acc = fitted.agg(F.avg((F.col("prediction") == F.col("success")).cast("double"))
                          ).collect()[0][0]
         train_auc = auc_of(fitted).get(seg)
@@ -192,7 +192,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, params: dict | N
         allf = scored[0]
         for s in scored[1:]:
             allf = allf.unionByName(s)
-        aucs = [v for v in auc_of(allf.checkpoint(eager=True)).values() if v is not None]
+        aucs = [v for v in auc_of(cut_lineage(allf)).values() if v is not None]
         mean = sum(aucs) / len(aucs) if aucs else None
         std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
         rows.append((seg, acc, train_auc, mean, std, min(aucs) if aucs else None,
@@ -222,7 +222,7 @@ def search_segment(train: DataFrame, cols: list[str], grid: dict, folds: int = 5
                    parallelism: int = 4) -> list[tuple]:
     """(candidate, mean_score, std_score) of every grid candidate: class-1 precision over
     stratified folds of the training rows, weighted fits."""
-    folded = stratified_folds(train, [], folds=folds).checkpoint(eager=True)
+    folded = cut_lineage(stratified_folds(train, [], folds=folds))
     cands = grid_candidates(grid)
     jobs = [(i, k) for i in range(len(cands)) for k in range(folds)]
 
@@ -425,7 +425,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in scored[1:] + [knn]:
         allp = allp.unionByName(s)
     # Score every model once; the accuracy and AUC passes then read the stored scores.
-    allp = allp.withColumn("key", F.concat_ws("|", "segment", "model")).checkpoint(eager=True)
+    allp = cut_lineage(allp.withColumn("key", F.concat_ws("|", "segment", "model")))
     acc = allp.groupBy("segment", "model", "key").agg(
         F.count(F.lit(1)).alias("test_users"),
         F.avg((F.col("prediction") == F.col("success")).cast("double")).alias("accuracy"))

@@ -65,3 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/trialscope/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialises ``df`` in the shared checkpoint folder and returns the checkpointed
+    frame: later jobs (and recomputation after a lost executor) start from the files,
+    not from the full plan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
