@@ -5,7 +5,7 @@ Lee and Seung's multiplicative updates for the squared error. W lives with the
 documents and H with the terms, as DataFrames of k-vectors; each update is a
 join of X with one factor and a vector sum per key (MLlib's Summarizer), and
 the only values on the driver are the two k x k Gram matrices per round. The
-factors are checkpointed every few rounds to keep the plan short.
+factors are checkpointed every round, so each round's plan stays short.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _project(x: DataFrame, factor: DataFrame, join_key: str, group_key: str) ->
         group_key, vector_to_array("_s").alias("n"))
 
 
-def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 5,
+def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 1,
         doc: str = "doc", term: str = "term", track_cost: bool = False):
     """Fits W (doc, f) and H (term, f); ``x`` has columns doc, term, x (non-negative).
 
@@ -84,10 +84,13 @@ def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 5
     h = cut_lineage(_init(x.select("term").distinct(), "term", k, scale, 2))
     costs = []
     for step in range(1, max_iter + 1):
+        old_h, old_w = h, w
         h = _update(h, "term", _project(x, w, "doc", "term"), _gram(w, k))
         h = cut_lineage(h) if step % checkpoint_every == 0 else h.persist()
         w = _update(w, "doc", _project(x, h, "term", "doc"), _gram(h, k))
         w = cut_lineage(w) if step % checkpoint_every == 0 else w.persist()
+        old_h.unpersist()
+        old_w.unpersist()
         if track_cost:
             costs.append(squared_error(x, w, h, k, stats["ss"] or 0.0))
     return w.withColumnRenamed("doc", doc), h.withColumnRenamed("term", term), costs

@@ -70,7 +70,7 @@ SELECT class_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY class_id)) AS weig
 
 
 
-def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 30,
+def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
                           stop_words=DEFAULT_STOP_WORDS) -> DataFrame:
     """Topics of class descriptions: TF-IDF, a k-topic non-negative factorisation, the ten
     heaviest terms of each topic, and each class's dominant topic with its top-teacher
