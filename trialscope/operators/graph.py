@@ -83,37 +83,48 @@ def hits(edges: DataFrame, src: str = "follower_uid", dst: str = "target_uid",
     absolute value, or after ``max_iter`` rounds. Nodes without out-edges
     have hub 0, without in-edges authority 0.
 
-    Scaling the authorities does not change the scaled hubs, so each round is
-    one pass (two joins, two group-bys, one sum) plus one pass for the change.
-    Hub tables are cached between rounds and written to the checkpoint folder
-    every ``checkpoint_every`` rounds, which cuts the lineage and survives lost
-    executors.
+    Scaling the authorities does not change the scaled hubs, so a round is one
+    pass: two joins and two group-bys give the unscaled hubs, and a single
+    aggregation over them returns both their total (for scaling) and the change
+    of the previous round, so convergence is seen one round late and that extra
+    round is discarded. Hub tables are cached between rounds and written to the
+    checkpoint folder every ``checkpoint_every`` rounds, which cuts the lineage
+    and survives lost executors.
     """
     w = edge_weights(edges, src, dst).persist()
     nodes = nodes_of(edges, src, dst).persist()
     n = nodes.count()
-    hub = nodes.select("uid", F.lit(1.0 / max(n, 1)).alias("hub"))
-    used = hub
+    zero = F.lit(0.0)
+    hubs = [nodes.select("uid", F.lit(1.0 / max(n, 1)).alias("hub"))]
+    raws = []
     for step in range(1, max_iter + 1):
-        raw = _hub_raw(w, _authority_raw(w, hub), "a").persist()
-        new_hub = _scaled(raw, "h", "hub")
+        raw = _hub_raw(w, _authority_raw(w, hubs[-1]), "a")
         if step % checkpoint_every == 0:
-            new_hub = cut_lineage(new_hub)
+            raw = cut_lineage(raw)
         else:
-            new_hub = new_hub.persist()
-        change = (new_hub.join(hub.withColumnRenamed("hub", "old"), "uid", "full")
-                  .agg(F.sum(F.abs(F.coalesce(F.col("hub"), F.lit(0.0))
-                                   - F.coalesce(F.col("old"), F.lit(0.0))))).collect()[0][0])
-        raw.unpersist()
-        if used is not hub:
-            used.unpersist()
-        used, hub = hub, new_hub
-        if change is not None and change < tol:
+            raw = raw.persist()
+        joined = raw.join(hubs[-1].withColumnRenamed("hub", "prev"), "uid", "full")
+        if len(hubs) > 1:
+            joined = joined.join(hubs[-2].withColumnRenamed("hub", "prev2"), "uid", "full")
+            moved = F.sum(F.abs(F.coalesce(F.col("prev"), zero)
+                                - F.coalesce(F.col("prev2"), zero)))
+        else:
+            moved = F.lit(None).cast("double")
+        r = joined.agg(F.sum("h").alias("total"), moved.alias("moved")).collect()[0]
+        if r["moved"] is not None and r["moved"] < tol:
+            raw.unpersist()
             break
+        total = r["total"] or 0.0
+        scaled = F.col("h") / F.lit(total) if total else zero
+        hubs.append(raw.select("uid", scaled.alias("hub")))
+        raws.append(raw)
+        if len(raws) > 3:
+            raws.pop(0).unpersist()
+    hub, used = hubs[-1], hubs[-2] if len(hubs) > 1 else hubs[-1]
     auth = _scaled(_authority_raw(w, used), "a", "authority")
     return (nodes.join(hub, "uid", "left").join(auth, "uid", "left")
-            .select("uid", F.coalesce(F.col("hub"), F.lit(0.0)).alias("hub"),
-                    F.coalesce(F.col("authority"), F.lit(0.0)).alias("authority")))
+            .select("uid", F.coalesce(F.col("hub"), zero).alias("hub"),
+                    F.coalesce(F.col("authority"), zero).alias("authority")))
 
 
 def top_followed(edges: DataFrame, k: int = 10, src: str = "follower_uid",
