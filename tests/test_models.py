@@ -169,3 +169,11 @@ def test_tree_has_few_leaves(spark):
     rows = mj.decision_tree_classifier(spark, sf_dir("sf0.01"), max_depth=3).collect()
     for seg in ("week", "month"):
         assert len({r["probability"] for r in rows if r["segment"] == seg}) <= 8
+
+
+def test_forest_beats_chance_on_the_month_hold_out(spark):
+    d = sf_dir("sf0.1")
+    preds = mj.forest_classifier(spark, d, num_trees=50, max_depth=8)
+    aucs = mj.auc_of(preds)
+    assert aucs["month"] >= 0.6
+    assert aucs["week"] >= 0.6
