@@ -82,8 +82,9 @@ def read_shards(spark: SparkSession, pattern: str, spec: dict, fmt: str = "parqu
 def read_tolerant(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV scan that skips lines with too many (or too few) fields instead of failing.
 
-    Column pruning in the CSV parser is switched off for this scan so that a
-    line is judged on all of its fields, not only on the selected ones.
+    Switches the session's CSV parser column pruning off, so that a line is judged
+    on all of its fields, not only on the selected ones; the setting has to hold
+    when the scan runs, so it is left in place.
     """
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return (spark.read.schema(schema)
