@@ -24,6 +24,7 @@ def with_class_weights(train: DataFrame, by: list[str], label: str = "success",
                        name: str = "weight") -> DataFrame:
     """Adds each row's balanced class weight (the weighted class totals become equal)."""
     w = class_weight_table(train, by, label).select(*by, label, F.col("weight").alias(name))
+    # One row per group and class label.
     return train.join(F.broadcast(w), [*by, label], "left")
 
 

@@ -79,6 +79,7 @@ def oversample(df: DataFrame, by: list[str], label: str = "success", key: str =
     counts = df.groupBy(*by, label).agg(F.count(F.lit(1)).alias("_n")).select(
         *by, label, "_n", F.max("_n").over(grp).alias("_big"),
         F.min("_n").over(grp).alias("_small"), F.count(F.lit(1)).over(grp).alias("_k"))
+    # At most two rows (one per class) per group: bounded by the number of groups.
     tagged = df.join(F.broadcast(counts), [*by, label])
     h = tagged.withColumn("_h", md5_prefix(key))
     pos = row_positions(h, [*by, label], "_h", [key], name="_pos")

@@ -104,6 +104,7 @@ def seasonal_decompose(daily: DataFrame, col: str, period: int = 7, day: str = "
     phase = s.groupBy("_phase").agg(F.avg("_detr").alias("_pm"))
     phase = phase.select("_phase", (F.col("_pm") - F.avg("_pm").over(Window.partitionBy()))
                          .alias("seasonal"))
+    # One row per phase of the period.
     out = s.join(F.broadcast(phase), "_phase", "left")
     return out.select(day, col, "trend", "seasonal",
                       (F.col(col) - F.col("trend") - F.col("seasonal")).alias("residual"))
