@@ -37,11 +37,11 @@ def test_matches_reference_sql(spark, job, sql, scale):
 
 
 def test_approx_quantiles_rank_guarantee(spark):
-    import duckdb
     d = sf_dir("sf0.01")
     got = wr.approx_watch_quantiles(spark, d).collect()
+    from trialscope.plans.common import cohort
     x = wr.cumulative_watch(spark, d).where("horizon = 31").join(
-        wr.trial_cohort_for_tests(spark, d), "user_uid").toPandas()
+        cohort(spark, d).select("user_uid", "success"), "user_uid").toPandas()
     for r in got:
         vals = x[x.success == r["success"]].watch_seconds
         n = len(vals)

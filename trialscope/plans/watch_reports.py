@@ -506,7 +506,3 @@ meta AS (
   FROM long WHERE group_value IS NOT NULL GROUP BY 1, 2
 )
 SELECT *, (dense_rank() OVER (PARTITION BY dimension ORDER BY rate DESC))::INTEGER AS rank FROM g"""
-
-
-def trial_cohort_for_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort(spark, data_dir).select("user_uid", "success")
