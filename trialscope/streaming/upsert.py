@@ -24,18 +24,26 @@ class TotalsSpec:
     ``keys`` are the grouping columns (including ``day``); ``partial`` maps an
     output column to its aggregate over raw rows; ``merge`` maps it to the
     aggregate that combines partial values (sum for counts and sums, max for
-    latest times).
+    latest times). ``spread`` is how many write tasks (and files) one day may
+    use, so a day holding a large share of a batch is still written in parallel.
     """
     keys: dict
     partial: dict
     merge: dict
     where: Column | None = None
+    spread: int = 8
 
 
 def _dynamic(writer):
     return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
 
+def by_day(df: DataFrame, spec: TotalsSpec) -> DataFrame:
+    """Groups rows of one day into at most ``spec.spread`` write tasks."""
+    spread = F.pmod(F.xxhash64(*[F.col(k) for k in spec.keys]), F.lit(spec.spread))
+    return df.repartition(F.col("day"), spread)
+
+
 def apply_batch(batch: DataFrame, batch_id: int, spec: TotalsSpec, parts_dir: str,
                 totals_dir: str) -> None:
     """Writes one micro-batch's partial totals and rebuilds the totals of its days."""
@@ -48,11 +56,11 @@ def apply_batch(batch: DataFrame, batch_id: int, spec: TotalsSpec, parts_dir: st
     if not days:
         partial.unpersist()
         return
-    _dynamic(partial.write.partitionBy("day", "batch_id")).parquet(parts_dir)
+    _dynamic(by_day(partial, spec).write.partitionBy("day", "batch_id")).parquet(parts_dir)
     partial.unpersist()
     parts = spark.read.parquet(parts_dir).where(F.col("day").isin(*days))
     totals = parts.groupBy(*spec.keys).agg(*[agg.alias(name) for name, agg in spec.merge.items()])
-    _dynamic(totals.write.partitionBy("day")).parquet(totals_dir)
+    _dynamic(by_day(totals, spec).write.partitionBy("day")).parquet(totals_dir)
 
 
 def run_totals_stream(spark: SparkSession, source: str, schema: str, spec: TotalsSpec,
