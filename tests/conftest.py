@@ -23,9 +23,8 @@ def sf_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="trialscope-tests-")
     session = build_session("local[*]", "trialscope-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "6g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+                            extra_conf={"spark.driver.memory": "6g",
+                                        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -19,6 +19,7 @@ from trialscope.sources.specs import TABLE_SCHEMAS
 from trialscope.sources.stages import latest_run, write_run
 
 T = dt.datetime
+from conftest import sf_dir
 
 
 def start(uid, sid, ts, paid=None, refunded=None, length=7, **kw):
@@ -199,3 +200,23 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     rows = sorted(tuple(r) for r in fe.watch_by_trial_day(c, v).collect())
     assert len(rows) == 39
     assert rows[0] == (1, 1, 1, 1.0, 10.0)
+
+
+def test_profile_tells_large_ids_apart(spark):
+    from trialscope.operators.reports import profile
+    ids = [(2**53 + i, 0.5 * i) for i in range(3)]
+    got = {r.column_name: r for r in profile(spark.createDataFrame(ids, "id long, x double"), ["id", "x"]).collect()}
+    assert (got["id"].distinct, got["id"].std, got["x"].distinct, got["x"].std) == (3, 1.0, 3, 0.5)
+
+
+def test_forest_does_not_depend_on_shuffle_partitions(spark):
+    from trialscope.plans.model_jobs import forest_classifier
+    before, runs = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("8", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = forest_classifier(spark, sf_dir("sf0.001"), num_trees=5, max_depth=4).collect()
+            runs.append(sorted((r.user_uid, round(r.probability, 9)) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert runs[0] and runs[0] == runs[1]

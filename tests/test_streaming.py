@@ -45,3 +45,10 @@ def test_late_repeated_rows_and_restart_count_once(spark):
     assert got[(1, "2023-01-01")] == (4, 120.0, t(2023, 1, 1, 23, 59))
     assert got[(2, "2023-01-02")] == (1, 5.0, t(2023, 1, 2, 9))
     assert len(got) == 2
+
+
+def test_empty_feed_gives_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    spark.createDataFrame([], TABLE_SCHEMAS["visits"]).write.parquet(os.path.join(root, "visits.parquet"))
+    out = feeds.visit_stream_daily_signups(spark, root, os.path.join(root, "work"))
+    assert out.columns == ["day", "platform", "visits", "signups"] and out.count() == 0

@@ -107,34 +107,6 @@ def segment_rows(df: DataFrame, rules: dict) -> DataFrame:
     return df.withColumn("group", expr)
 
 
-def select_columns(df: DataFrame, names=None, pattern: str | None = None,
-                   dtypes=None, drop=None, rename: dict | None = None) -> DataFrame:
-    """Keeps columns by name list, name regex or type, drops listed ones, renames the rest."""
-    cols = list(df.columns)
-    if names is not None:
-        cols = [c for c in cols if c in set(names)]
-    if pattern is not None:
-        import re
-        cols = [c for c in cols if re.search(pattern, c)]
-    if dtypes is not None:
-        kinds = dict(df.dtypes)
-        cols = [c for c in cols if kinds[c] in set(dtypes)]
-    if drop is not None:
-        cols = [c for c in cols if c not in set(drop)]
-    out = df.select(*[F.col(f"`{c}`") for c in cols])
-    return out.withColumnsRenamed(rename) if rename else out
-
-
-def handle_nulls(df: DataFrame, how: str | None = None, subset=None, fill=None) -> DataFrame:
-    """Drops rows with any / all nulls (optionally in ``subset``) and fills the rest."""
-    out = df
-    if how is not None:
-        out = out.dropna(how=how, subset=subset)
-    if fill is not None:
-        out = out.fillna(fill, subset=subset) if not isinstance(fill, dict) else out.fillna(fill)
-    return out
-
-
 def finalize_features(df: DataFrame, drop=(), keep=("user_uid",)) -> DataFrame:
     """Model-ready columns: listed columns dropped, booleans as 0/1, null numbers as 0."""
     kinds = dict(df.dtypes)

@@ -118,19 +118,6 @@ def bucket_flags_long(df: DataFrame, key: list[str], x: str) -> DataFrame:
         *key, "bucket", F.when(F.col("bucket") == F.col("_b"), 1).otherwise(0).alias("flag"))
 
 
-def from_one_hot(df: DataFrame, cols: dict, name: str) -> DataFrame:
-    """Recovers a category from its one-hot columns (``cols``: column -> value): the value
-    of the largest column; an all-zero row gives null."""
-    names = list(cols)
-    top = F.greatest(*[F.col(f"`{c}`") for c in names]) if len(names) > 1 else F.col(
-        f"`{names[0]}`")
-    expr = None
-    for c in names:
-        hit = (F.col(f"`{c}`") == top) & (top > 0)
-        expr = F.when(hit, F.lit(cols[c])) if expr is None else expr.when(hit, F.lit(cols[c]))
-    return df.withColumn(name, expr)
-
-
 def fit_scaler(df: DataFrame, cols: list[str]) -> dict:
     """Mean, population std, min and max of each column: one aggregate, a few scalars back."""
     aggs = []

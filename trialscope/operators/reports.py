@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.columns import safe_ratio, watch_bucket, watch_bucket_edge
 from trialscope.operators.ranking import exact_quantiles
+from trialscope.session import cut_lineage
 
 
 def conversion_rate(df: DataFrame, by: list[str], label: str = "success") -> DataFrame:
@@ -186,10 +187,13 @@ def profile(df: DataFrame, cols: list[str]) -> DataFrame:
     comes from that much smaller table, so there is one shuffle of the data and
     no per-column distinct aggregation.
     """
+    whole = {c for c, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint")}
+    # Large ids collapse as doubles, so whole numbers are told apart, and centred, as decimals.
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
-        for c in cols])).alias("_m")).select("_m.column_name", "_m.x")
-    counts = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_n")).persist()
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"),
+                 (F.col(f"`{c}`") if c in whole else F.lit(None)).cast("decimal(20,0)").alias("i"))
+        for c in cols])).alias("_m")).select("_m.*")
+    counts = cut_lineage(long.groupBy("column_name", "x", "i").agg(F.count(F.lit(1)).alias("_n")))
     nn = F.col("x").isNotNull()
     n_valid = F.sum(F.when(nn, F.col("_n")))
     mean = F.sum(F.when(nn, F.col("x") * F.col("_n"))) / n_valid
@@ -198,10 +202,17 @@ def profile(df: DataFrame, cols: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(~nn, F.col("_n"))), F.lit(0)).alias("nulls"),
         F.count_if(nn).alias("distinct"),
         F.min("x").alias("min"), F.max("x").alias("max"),
-        n_valid.alias("_c"), mean.alias("mean"),
-        F.sum(F.when(nn, F.col("x") * F.col("x") * F.col("_n"))).alias("_ss"))
-    var = (F.col("_ss") - F.col("_c") * F.col("mean") * F.col("mean")) / (F.col("_c") - 1)
-    stats = stats.withColumn("std", F.when(F.col("_c") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))))
+        n_valid.alias("_c"), mean.alias("mean"), F.min("i").alias("_low"))
+    # Squares of the distance to the mean, both taken from the smallest whole number if there is one.
+    from_low = F.coalesce((F.col("i") - F.col("_low")).cast("double"), F.col("x"))
+    centred = counts.where(nn).join(F.broadcast(stats.select("column_name", "_low")), "column_name").select(
+        "column_name", "_n", from_low.alias("_d"))
+    centres = centred.groupBy("column_name").agg(
+        (F.sum(F.col("_d") * F.col("_n")) / F.sum("_n")).alias("_centre"))
+    squares = centred.join(F.broadcast(centres), "column_name").groupBy("column_name").agg(
+        F.sum(F.pow(F.col("_d") - F.col("_centre"), 2) * F.col("_n")).alias("_ss"))
+    stats = stats.join(squares, "column_name", "left").withColumn(
+        "std", F.when(F.col("_c") > 1, F.sqrt(F.col("_ss") / (F.col("_c") - 1))))
     q = exact_quantiles(counts.select("column_name", "x", "_n"), ["column_name"], "x",
                         [0.25, 0.5, 0.75], weight="_n")
     qw = (q.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("value"))

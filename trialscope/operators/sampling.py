@@ -6,8 +6,6 @@ chosen whatever the partitioning, file layout or run.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,22 +18,6 @@ TEST_CUT = 858993459
 SAMPLE_CUT = 429496730
 
 
-def top_k(df: DataFrame, order: list, k: int | None = None) -> DataFrame:
-    """Sort on one or more keys (nulls last), optionally keeping the first ``k`` rows."""
-    cols = [c if not isinstance(c, str) else F.col(c).desc_nulls_last() for c in order]
-    out = df.orderBy(*cols)
-    return out.limit(k) if k is not None else out
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name; missing columns become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
 def hash_cut(fraction: float) -> int:
     return int(round(fraction * HASH_SPACE))
 

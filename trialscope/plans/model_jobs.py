@@ -24,17 +24,25 @@ from trialscope.session import cut_lineage, new_run_dir
 from trialscope.sources.stages import export_csv, latest_run, write_run
 
 SEGMENT_NAMES = list(SEGMENTS.values())
-# Forest grid searched by default: small enough to run on every refresh; pass the
-# full grid (trees 50-250, depth 5-7, ...) for a complete search.
-DEFAULT_GRID = {"numTrees": [20, 50], "maxDepth": [5, 7]}
-# Forest used for cross-validation reports and importances unless overridden.
-REPORT_FOREST = {"numTrees": 50, "maxDepth": 8}
+# Forest grid searched by default: the corners of the lower range, so that it can run on
+# every refresh; pass more values (trees to 250, ...) for a complete search.
+DEFAULT_GRID = {"numTrees": [50, 100], "maxDepth": [5, 7]}
+# The project's forest: the default model, its report and its importances.
+FOREST = {"numTrees": 150, "maxDepth": 13}
+# Partitions of the training tables. MLlib samples rows by partition, so a fixed layout
+# makes fits repeatable whatever the session's number of shuffle partitions.
+TRAINING_PARTITIONS = 32
 ENGAGEMENT_FEATURES = ["comment_count", "comment_score", "discussion_count", "discussion_score",
                        "follow_count", "project_count", "project_upvotes", "review_count",
                        "review_rating_mean", "is_cancel_during_trial"]
 DAY_FEATURES = [f"day_{d}" for d in range(1, 32)]
 
 
+def fixed_layout(rows: DataFrame) -> DataFrame:
+    """Stores ``rows`` in an order that depends on the users alone."""
+    return cut_lineage(rows.repartition(TRAINING_PARTITIONS, "user_uid").sortWithinPartitions("user_uid"))
+
+
 def model_inputs(spark: SparkSession, data_dir: str, vocab: dict | None = None):
     """(wide table with split, features, model columns, watch columns, vocab)."""
     vocab = vocab or {}
@@ -44,7 +52,7 @@ def model_inputs(spark: SparkSession, data_dir: str, vocab: dict | None = None):
         channels=vocab.get("channels"), subcategories=vocab.get("subcategories"))
     # Cut the lineage before iterative fitting: tasks then ship a short plan, and a
     # lost executor recomputes from the checkpoint instead of from the raw tables.
-    wide = cut_lineage(train_test_split(wide))
+    wide = fixed_layout(train_test_split(wide))
     cols = [c for n, c in features.items() if n != "trial_length_days"]
     watch = [c for n, c in features.items() if n.startswith(("watch_day_", "length_day_"))]
     return wide, features, cols, watch, vocab
@@ -73,8 +81,8 @@ def classifier_job(spark: SparkSession, data_dir: str, kind: str, params: dict |
         "user_uid", "segment", "success", "prediction", "probability")
 
 
-def forest_classifier(spark: SparkSession, data_dir: str, num_trees: int = 150,
-                      max_depth: int = 13) -> DataFrame:
+def forest_classifier(spark: SparkSession, data_dir: str, num_trees: int = FOREST["numTrees"],
+                      max_depth: int = FOREST["maxDepth"]) -> DataFrame:
     """Class-weighted random forest per segment, scored on the hold-out users."""
     return classifier_job(spark, data_dir, "forest",
                           {"numTrees": num_trees, "maxDepth": max_depth}, weighted=True)
@@ -113,7 +121,7 @@ def tree_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_uid", "segment", "success",
         *[F.coalesce(F.col(x), F.lit(0)).cast("double").alias(x) for x in ENGAGEMENT_FEATURES],
         *[F.coalesce(F.col(x), F.lit(0.0)).alias(x) for x in DAY_FEATURES])
-    return cut_lineage(train_test_split(rows))
+    return fixed_layout(train_test_split(rows))
 
 
 def decision_tree_classifier(spark: SparkSession, data_dir: str, max_depth: int | None = 5,
@@ -150,7 +158,7 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str,
     rows = []
     for seg in SEGMENT_NAMES:
         train, _ = parts(wide, seg)
-        model = clf.fit_pipeline("forest", train, cols, params or REPORT_FOREST, weighted=True)
+        model = clf.fit_pipeline("forest", train, cols, params or FOREST, weighted=True)
         imp = model.stages[-1].featureImportances.toArray().tolist()
         ranked = sorted(zip(cols, imp), key=lambda t: (-t[1], names[t[0]]))
         for r, (c, v) in enumerate(ranked, start=1):
@@ -170,7 +178,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, params: dict | N
                             folds: int = 5) -> DataFrame:
     """Training fit and k-fold (md5 mod k) cross-validated AUC of the forest per segment."""
     wide, _, cols, _, _ = model_inputs(spark, data_dir)
-    params = params or REPORT_FOREST
+    params = params or FOREST
     rows = []
     for seg in SEGMENT_NAMES:
         train, _ = parts(wide, seg)
@@ -222,7 +230,7 @@ def search_segment(train: DataFrame, cols: list[str], grid: dict, folds: int = 5
                    parallelism: int = 4) -> list[tuple]:
     """(candidate, mean_score, std_score) of every grid candidate: class-1 precision over
     stratified folds of the training rows, weighted fits."""
-    folded = cut_lineage(stratified_folds(train, [], folds=folds))
+    folded = fixed_layout(stratified_folds(train, [], folds=folds))
     cands = grid_candidates(grid)
     jobs = [(i, k) for i in range(len(cands)) for k in range(folds)]
 
@@ -355,12 +363,14 @@ def new_trial_scoring(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                       params: dict | None = None) -> DataFrame:
-    """Month forest saved with its feature list, reloaded in a new session; both copies
+    """Tuned month forest saved with its feature list, reloaded in a new session; both copies
     score the month hold-out users."""
     model_dir = model_dir or new_run_dir(spark, "saved_month_model")
     wide, features, cols, _, vocab = model_inputs(spark, data_dir)
     train, test = parts(wide, "month")
-    params = params or REPORT_FOREST
+    if params is None:
+        scores = [score for _, score, _ in search_segment(train, cols, DEFAULT_GRID)]
+        params = grid_candidates(DEFAULT_GRID)[scores.index(max(scores))]
     model = clf.fit_pipeline("forest", train, cols, params, weighted=True, scale="standard")
     model_features = {n: c for n, c in features.items() if n != "trial_length_days"}
     save_segment_model(spark, model, model_features, vocab, f"{model_dir}/month")
@@ -374,8 +384,8 @@ def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def cancel_rule_plus_model(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
-    """Cancelled users get 0; the others get their segment's decision tree (trained on the
-    eligible training users); every group is scored on the same hold-out users."""
+    """Cancelled users get 0; the others get their segment's decision tree, trained on all
+    training users; every group is scored on the same hold-out users."""
     rows = tree_inputs(spark, data_dir).where(
         ~((F.col("success") == 1) & (F.col("is_cancel_during_trial") == 1)))
     names = {"week": "weekly", "month": "monthly"}
@@ -383,9 +393,8 @@ def cancel_rule_plus_model(spark: SparkSession, data_dir: str, max_depth: int =
     for seg in SEGMENT_NAMES:
         seg_rows = rows.where(F.col("segment") == seg)
         test = seg_rows.where(F.col("split") == "test")
-        elig_train = seg_rows.where((F.col("split") == "train")
-                                    & (F.col("is_cancel_during_trial") == 0))
-        model = clf.fit_pipeline("tree", elig_train, ENGAGEMENT_FEATURES + DAY_FEATURES,
+        train = seg_rows.where(F.col("split") == "train")
+        model = clf.fit_pipeline("tree", train, ENGAGEMENT_FEATURES + DAY_FEATURES,
                                  {"maxDepth": max_depth, "minInstancesPerNode": 10})
         elig = clf.score(model, test.where(F.col("is_cancel_during_trial") == 0)).select(
             "user_uid", "success", F.col("prediction").alias("predict"),
@@ -402,13 +411,17 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy and AUC of every classifier family on the same hold-out users."""
     from trialscope.models.neighbors import knn_votes
     wide, _, cols, watch, _ = model_inputs(spark, data_dir)
-    trees = tree_inputs(spark, data_dir).drop("segment", "success", "split")
-    wide_t = wide.join(trees, "user_uid", "left").na.fill(0.0, ENGAGEMENT_FEATURES + DAY_FEATURES)
+    # The tree learns from all its training users, but is compared on the shared hold-out.
+    trees = tree_inputs(spark, data_dir)
+    shared = wide.where(F.col("split") == "test").select("user_uid")
+    trees = trees.where(F.col("split") == "train").unionByName(
+        trees.where(F.col("split") == "test").join(shared, "user_uid", "left_semi"))
     specs = {
-        "forest": ("forest", cols, {"numTrees": 150, "maxDepth": 13}, True, wide),
+        "forest": ("forest", cols, FOREST, True, wide),
         "boosted": ("boosted", cols, {}, False, wide),
         "logistic": ("logistic", watch, {}, False, wide),
-        "tree": ("tree", ENGAGEMENT_FEATURES + DAY_FEATURES, {}, False, wide_t),
+        "tree": ("tree", ENGAGEMENT_FEATURES + DAY_FEATURES,
+                 {"maxDepth": 5, "minInstancesPerNode": 10}, False, trees),
         "gaussian_nb": ("gaussian_nb", watch, {}, False, wide),
         "mlp": ("mlp", cols, {}, False, wide),
     }

@@ -80,17 +80,17 @@ def read_shards(spark: SparkSession, pattern: str, spec: dict, fmt: str = "parqu
 
 
 def read_tolerant(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV scan that skips lines with too many (or too few) fields instead of failing.
+    """CSV scan that skips lines with too many fields instead of failing.
 
-    Switches the session's CSV parser column pruning off, so that a line is judged
-    on all of its fields, not only on the selected ones; the setting has to hold
-    when the scan runs, so it is left in place.
+    Fields that a short line lacks, and values that do not fit their column's type, are null.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    return (spark.read.schema(schema)
-            .option("header", True).option("multiLine", True).option("escape", '"')
-            .option("mode", "DROPMALFORMED")
-            .csv(path))
+    fields = spark.createDataFrame([], schema).schema.fields
+    text = ", ".join([f"`{f.name}` string" for f in fields] + ["_surplus string"])
+    # An empty surplus field is still one too many, so empty fields are not read as null here.
+    lines = (spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"')
+             .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+    return lines.where(F.col("_surplus").isNull()).select(*[
+        F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def read_inferred(spark: SparkSession, path: str, index_column: str = "_c0") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialscope.session import new_run_dir
 from trialscope.sources.readers import table_path
 from trialscope.sources.specs import TABLE_SCHEMAS
-from trialscope.streaming.upsert import TotalsSpec, read_totals, run_totals_stream
+from trialscope.streaming.upsert import TotalsSpec, prepare_totals, read_totals, run_totals_stream
 
 
 def view_totals() -> TotalsSpec:
@@ -40,11 +40,9 @@ def feed_glob(data_dir: str, name: str) -> str:
 
 def stream_totals(spark: SparkSession, source: str, schema: str, spec: TotalsSpec,
                   work_dir: str) -> DataFrame:
-    """Runs the feed to the end, then resumes once more from the checkpoint (which must
-    find nothing new), and returns the totals table."""
-    for _ in range(2):
-        run_totals_stream(spark, source, schema, spec, f"{work_dir}/sink",
-                          f"{work_dir}/checkpoint")
+    """Runs the feed to the end and returns the totals table; an empty feed gives no rows."""
+    prepare_totals(spark, schema, spec, f"{work_dir}/sink")
+    run_totals_stream(spark, source, schema, spec, f"{work_dir}/sink", f"{work_dir}/checkpoint")
     return read_totals(spark, f"{work_dir}/sink")
 
 

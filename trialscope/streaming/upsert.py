@@ -64,7 +64,7 @@ def apply_batch(batch: DataFrame, batch_id: int, spec: TotalsSpec, parts_dir: st
 
 
 def run_totals_stream(spark: SparkSession, source: str, schema: str, spec: TotalsSpec,
-                      sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1):
+                      sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 100):
     """Processes everything available in ``source`` (Parquet files, oldest first) and stops;
     a later call resumes from ``checkpoint_dir`` with only the files not yet committed."""
     stream = (spark.readStream.schema(schema)
@@ -81,5 +81,13 @@ def run_totals_stream(spark: SparkSession, source: str, schema: str, spec: Total
     return query
 
 
+def prepare_totals(spark: SparkSession, schema: str, spec: TotalsSpec, sink_dir: str) -> None:
+    """Writes an empty totals table, so that a feed without rows has totals to read."""
+    rows = spark.createDataFrame([], schema).groupBy(*[expr.alias(name) for name, expr in spec.keys.items()])
+    empty = rows.agg(*[agg.alias(name) for name, agg in spec.partial.items()])
+    totals = empty.groupBy(*spec.keys).agg(*[agg.alias(name) for name, agg in spec.merge.items()])
+    totals.drop("day").write.mode("ignore").parquet(f"{sink_dir}/totals/day=1970-01-01")
+
+
 def read_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink_dir}/totals")
