@@ -42,7 +42,9 @@ def widespread_lines(docs: DataFrame, site_col: str, text_col: str, min_sites: i
     seen = cut_lineage(sketched.where(F.col("_n") >= min_sites).select(
         "_key", F.hll_sketch_estimate("_sketch").alias("n_sites")).where(F.col("n_sites") >= int(min_sites / margin)))
     near = seen.where(F.col("n_sites") <= min_sites * margin + 1).select("_key")
-    exact = lines.join(near, "_key", "left_semi").groupBy("_key").agg(F.count_distinct("_site").alias("_exact"))
+    # A line may stand on one site very often: each site counts once before lines meet by key.
+    exact = lines.select("_key", "_site").distinct().join(near, "_key", "left_semi").groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_exact"))
     return seen.join(exact, "_key", "left").select("_key", F.coalesce("_exact", "n_sites").alias("n_sites")).where(
         F.col("n_sites") >= min_sites)
 

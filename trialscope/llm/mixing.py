@@ -69,11 +69,18 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: int =
     rates = source_targets(sizes, weights, share, most).withColumn(
         "_rate", balanced_rate(F.col("source_size"), F.col("target")))
     cell = ["source", "size", "_part"]
-    before = Window.partitionBy("source").orderBy("size", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A source's running count takes one row per size, as its documents may be very many.
+    smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    by_size = rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("source").alias("_source"), F.col("size").alias("_size"),
+        F.coalesce(F.sum("_n").over(smaller), F.lit(0)).alias("_smaller"))
+    by_size = by_size.join(rates, F.col("source").eqNullSafe(F.col("_source"))).drop("source")
+    earlier = Window.partitionBy("source", "size").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    cells = cells.join(rates.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        *[F.col(c).alias(f"_cell{i}") for i, c in enumerate(cell)], "_before", "source_size", "target", "_rate")
+        "_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    cells = cells.join(by_size, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).select(
+        *[F.col(c).alias(f"_cell{i}") for i, c in enumerate(cell)], (F.col("_smaller") + F.col("_earlier")).alias("_before"),
+        "source_size", "target", "_rate")
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*cell).orderBy("_id")))
     same = [F.col(c).eqNullSafe(F.col(f"_cell{i}")) for i, c in enumerate(cell)]
     place = F.col("_before") + F.col("_place")
