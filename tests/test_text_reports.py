@@ -71,3 +71,16 @@ def test_sentiment_rules_on_made_up_comments(spark):
     assert out[2]["neg"] == 0.5
     assert out[3]["compound"] == 0 and out[3]["neu"] == 1
     assert out[5]["pos"] == 1.0
+
+
+def test_topic_flags_mark_one_topic_per_class_with_terms(spark, tmp_path):
+    # Invented classes for the test: two share their terms, two have none.
+    rows = [(1, "<b>Watercolor</b> painting basics"), (2, "watercolor PAINTING basics"), (3, None), (4, "the and"),
+            (5, "guitar chords rhythm"), (6, "guitar rhythm practice"), (7, "painting portraits")]
+    spark.createDataFrame([(i, t, None, None) for i, t in rows],
+                          "class_id long, description string, is_top_teacher boolean, create_time timestamp"
+                          ).write.parquet(str(tmp_path / "classes.parquet"))
+    got = {r["class_id"]: list(r)[3:] for r in tx.class_topic_flags(spark, str(tmp_path), k=3).collect()}
+    assert {i: sum(flags) for i, flags in got.items()} == {1: 1, 2: 1, 3: 0, 4: 0, 5: 1, 6: 1, 7: 1}
+    assert got[1] == got[2]
+    assert len({tuple(got[i]) for i in (1, 5)}) == 2

@@ -21,9 +21,9 @@ from trialscope.session import cut_lineage
 EPS = 1e-12
 
 
-def _init(keys: DataFrame, key: str, k: int, scale: float, salt: int) -> DataFrame:
+def _init(keys: DataFrame, key: str, k: int, scale: float) -> DataFrame:
     """Deterministic positive start: a hash of (key, component) scaled into (0, scale]."""
-    vals = [((F.pmod(F.xxhash64(F.col(key), F.lit(salt), F.lit(t)), F.lit(1000)) + 1)
+    vals = [((F.pmod(F.xxhash64(F.col(key), F.lit(t)), F.lit(1000)) + 1)
              / 1000.0 * F.lit(scale)) for t in range(k)]
     return keys.select(key, F.array(*vals).alias("f"))
 
@@ -80,8 +80,9 @@ def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 1
                   ).collect()[0]
     mean = (stats["s"] or 0.0) / max(stats["nd"] * stats["nt"], 1)
     scale = float(np.sqrt(max(mean, EPS) / k)) * 2.0
-    w = cut_lineage(_init(x.select("doc").distinct(), "doc", k, scale, 1))
-    h = cut_lineage(_init(x.select("term").distinct(), "term", k, scale, 2))
+    # All documents start alike, so those with equal terms end alike; the terms tell topics apart.
+    w = cut_lineage(x.select("doc").distinct().withColumn("f", F.array_repeat(F.lit(scale), k)))
+    h = cut_lineage(_init(x.select("term").distinct(), "term", k, scale))
     costs = []
     for step in range(1, max_iter + 1):
         old_h, old_w = h, w

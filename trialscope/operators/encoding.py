@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import WATCH_BUCKETS, strip_tags, watch_bucket
-from trialscope.operators.joins import bounded_broadcast
 
 # Largest vocabulary turned into columns; a larger one means a free-text column.
 MAX_VOCABULARY = 10_000
@@ -103,8 +102,7 @@ def category_codes(df: DataFrame, cols: list[str], lookups: dict | None = None)
         lk = (lookups or {}).get(c)
         if lk is None:
             lk = code_lookup(df, c)
-        small = bounded_broadcast(lk.select(F.col("value").alias(f"_v_{c}"),
-                                            F.col("code").alias(f"{c}_cat_codes")))
+        small = lk.select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}_cat_codes"))
         out = (out.join(small, out[c] == small[f"_v_{c}"], "left").drop(f"_v_{c}")
                .withColumn(f"{c}_cat_codes", F.coalesce(F.col(f"{c}_cat_codes"), F.lit(-1))))
     return out

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import ratio_or_zero
-from trialscope.operators.joins import bounded_broadcast
 from trialscope.operators.ranking import running_totals
+from trialscope.session import cut_lineage
 
 # Probability cut-offs of the sweep: 0.05, 0.10, ..., 1.00.
 CUTOFFS = [round(k * 0.05, 2) for k in range(1, 21)]
@@ -68,10 +68,10 @@ def roc_points(preds: DataFrame, score: str = "probs", label: str = "success",
                segment: str = "segment") -> DataFrame:
     """Per segment and distinct score s: counts at s, running counts with score >= s,
     and class totals (segment, threshold, _pos, _neg, _pos_cum, _neg_cum, _P, _N)."""
-    counts = score_counts(preds, score, label, segment)
+    counts = cut_lineage(score_counts(preds, score, label, segment))
     cum = running_totals(counts, [segment], "threshold", ["_pos", "_neg"], descending=True)
     totals = counts.groupBy(segment).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    return cum.join(bounded_broadcast(totals), segment)
+    return cum.join(totals, segment)
 
 
 def roc_curve(preds: DataFrame, score: str = "probs", label: str = "success",

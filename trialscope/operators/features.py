@@ -4,7 +4,7 @@ Views are the largest table. Every operator here aggregates them by user (and
 day or class) with partial, map-side aggregation before the shuffle, so a heavy
 viewer or a hot class never reaches one task whole. Views are joined to the
 cohort on the user key (adaptive execution splits a skewed user partition) and
-to the class catalogue by a size-checked broadcast.
+to the class catalogue by class, broadcast or not as its size at run time allows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import calendar_day, elapsed_days
-from trialscope.operators.joins import bounded_broadcast
 
 # Elapsed-day offsets of the edge features: the first three days and the last
 # three days of the trial (negative offsets count back from its length).
@@ -67,11 +66,14 @@ def calendar_daily(cohort: DataFrame, views: DataFrame) -> DataFrame:
     """Watch seconds per user and calendar trial day, only days with counted views.
 
     Calendar day = date difference + 1; a view counts when day > 0 and its date
-    is before the date of the trial end.
+    is before the date of the trial end. Views are summed by user and date before they meet
+    the cohort, so a heavy viewer brings one row per date to the join.
     """
-    cv = cohort_views(cohort, views).withColumn("day", calendar_day("create_time", "view_date"))
-    counted = cv.where((F.col("day") > 0)
-                       & (F.to_date("view_date") < F.to_date("trial_end")))
+    dates = views.groupBy("uid", F.to_date("view_date").alias("date")).agg(F.sum("sum").alias("sum"))
+    trials = cohort.select("user_uid", "create_time", "trial_end")
+    cv = dates.join(trials, dates["uid"] == trials["user_uid"]).withColumn(
+        "day", calendar_day("create_time", "date"))
+    counted = cv.where((F.col("day") > 0) & (F.col("date") < F.to_date("trial_end")))
     return (counted.groupBy("user_uid", "day")
             .agg(F.coalesce(F.sum("sum"), F.lit(0.0)).alias("watch_seconds")))
 
@@ -136,7 +138,9 @@ def watch_share(views: DataFrame, classes: DataFrame, by: str = "subcategory",
     """
     v = views.where(F.col("uid").isNotNull()).select("uid", "class_id", "sum")
     dim = classes.where(F.col(by).isNotNull()).select("class_id", F.col(by).alias("_name"))
-    per = (v.join(bounded_broadcast(dim), "class_id", "inner")
+    # Summed before the join, so that neither a heavy viewer nor a popular class meets it whole.
+    per_class = v.groupBy("uid", "class_id").agg(F.sum("sum").alias("sum"))
+    per = (per_class.join(dim, "class_id", "inner")
            .groupBy("uid", "_name").agg(F.coalesce(F.sum("sum"), F.lit(0.0)).alias("_w")))
     total = F.sum("_w").over(Window.partitionBy("uid"))
     name = F.col("_name")
@@ -152,7 +156,7 @@ def lesson_completion(views: DataFrame, classes: DataFrame) -> DataFrame:
                  .groupBy("uid", "class_id")
                  .agg(F.count_distinct("lesson_id").alias("_lessons")))
     dim = classes.where(F.col("n_lessons") > 0).select("class_id", "n_lessons")
-    joined = per_class.join(bounded_broadcast(dim), "class_id", "inner")
+    joined = per_class.join(dim, "class_id", "inner")
     return (joined.groupBy("uid")
             .agg(F.count(F.lit(1)).alias("classes"),
                  F.avg(F.col("_lessons") / F.col("n_lessons")).alias("lesson_completion")))
@@ -177,7 +181,7 @@ def class_profile(views: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = viewer_classes(views)
     dim = classes.select("class_id", "review_avg", "quality_grade", "level_id",
                          "is_top_teacher", "category")
-    joined = pairs.join(bounded_broadcast(dim), "class_id", "inner")
+    joined = pairs.join(dim, "class_id", "inner")
     base = joined.groupBy("uid").agg(
         F.avg("review_avg").alias("mean_review"),
         F.avg("quality_grade").alias("mean_grade"),
@@ -205,7 +209,7 @@ def category_matrix(views: DataFrame, classes: DataFrame,
     """Long user x level x name matrix of distinct classes watched; absent cells are missing."""
     pairs = viewer_classes(views)
     dim = classes.select("class_id", *levels)
-    joined = pairs.join(bounded_broadcast(dim), "class_id", "inner")
+    joined = pairs.join(dim, "class_id", "inner")
     parts = [category_counts(joined, lvl).select("uid", F.lit(lvl).alias("level"), "name",
                                                   "classes") for lvl in levels]
     out = parts[0]
@@ -233,7 +237,7 @@ def first_class(views: DataFrame, classes: DataFrame) -> DataFrame:
              .select("uid", F.col("_f.class_id").alias("class_id")))
     dim = classes.select("class_id", "quality_grade", "review_avg", "level_id", "n_lessons",
                          "trailer_duration")
-    return first.join(bounded_broadcast(dim), "class_id", "left").select(
+    return first.join(dim, "class_id", "left").select(
         "uid", "class_id", "quality_grade", "review_avg", "level_id", "n_lessons",
         "trailer_duration")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialscope.operators.joins import bounded_broadcast
+from trialscope.session import cut_lineage
 
 DEFAULT_BLOCKS = 64
 
@@ -71,7 +71,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
         inner = inner.orderBy(F.col(signed)).rangeBetween(Window.unboundedPreceding,
                                                           Window.currentRow)
     local = data.select("*", *[F.sum(c).over(inner).alias(f"_in_{c}") for c in value_cols])
-    out = local.join(bounded_broadcast(offsets), [*group_cols, "_block"], "inner")
+    out = local.join(offsets, [*group_cols, "_block"], "inner")
     for c in value_cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_in_{c}") + F.col(f"_off_{c}"))
     drop = [signed, "_block"] + [f"_in_{c}" for c in value_cols] + [f"_off_{c}"
@@ -82,7 +82,8 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
 def row_positions(df: DataFrame, group_cols: list[str], order_col: str, tie_cols: list[str],
                   name: str = "position", blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     """1-based position of each row within its group in (order_col, tie_cols) order."""
-    out = running_totals(df.withColumn("_one", F.lit(1).cast("long")), group_cols, order_col,
+    rows = cut_lineage(df.withColumn("_one", F.lit(1).cast("long")))
+    out = running_totals(rows, group_cols, order_col,
                          ["_one"], tie_cols=tie_cols, blocks=blocks)
     return out.withColumnRenamed("_one_cum", name).drop("_one")
 
@@ -99,9 +100,10 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     """
     group_cols = list(group_cols)
     count = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    vals = df.where(F.col(value_col).isNotNull()).groupBy(
+    # Written once: block bounds, totals and ranks all read the counts, not the rows behind them.
+    vals = cut_lineage(df.where(F.col(value_col).isNotNull()).groupBy(
         *group_cols, F.col(value_col).cast("double").alias("_v")).agg(
-        count.cast("long").alias("_n"))
+        count.cast("long").alias("_n")))
     ranked = running_totals(vals, group_cols, "_v", ["_n"], blocks=blocks)
     ranked = ranked.select(*group_cols, "_v", (F.col("_n_cum") - F.col("_n")).alias("_lo"),
                            F.col("_n_cum").alias("_hi"))
@@ -115,7 +117,8 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     gk = [f"_g{i}" for i in range(len(group_cols))]
     ends = wanted.select(*[F.col(g).alias(k) for g, k in zip(group_cols, gk)], "p", "_pos",
                          "_r0", F.explode(F.array(F.col("_r0"), F.col("_r1"))).alias("_r"))
-    ends = bounded_broadcast(ends)
+    if not group_cols:
+        ends = F.broadcast(ends)  # two rows per probability
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group_cols, gk)] + [
         F.col("_r") >= F.col("_lo"), F.col("_r") < F.col("_hi")]
     hit = ranked.join(ends, cond, "inner").select(

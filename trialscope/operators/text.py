@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import strip_tags
-from trialscope.operators.joins import bounded_broadcast
 
 # Words that flip the valence of the (up to three) tokens after them.
 NEGATORS = ["not", "never", "no", "isn't", "wasn't", "don't", "didn't"]
@@ -68,7 +67,7 @@ def sentiment(docs: DataFrame, lexicon: DataFrame, key: str, text: str,
     toks = d.select(key, F.explode(F.arrays_zip(F.col("_tok").alias("t"),
                                                 F.col("_neg").alias("n"))).alias("_z"))
     toks = toks.select(key, F.col("_z.t").alias("token"), F.col("_z.n").alias("negated"))
-    lex = bounded_broadcast(lexicon.select(F.lower("token").alias("token"), "valence"))
+    lex = lexicon.select(F.lower("token").alias("token"), "valence")
     scored = toks.join(lex, "token", "inner").select(
         key, (F.col("valence") * F.when(F.col("negated"), F.lit(NEGATION_FACTOR))
               .otherwise(F.lit(1.0))).alias("v"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import strip_tags
+from trialscope.models.topics import dominant_topic, nmf, top_terms
 from trialscope.operators.text import DEFAULT_STOP_WORDS, sentiment, tfidf
 from trialscope.plans.common import cohort, table
+from trialscope.session import new_run_dir
 
 
 def html_strip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,24 +71,43 @@ raw AS (SELECT class_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS r FROM tf JO
 SELECT class_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY class_id)) AS weight FROM raw"""
 
 
+def class_topics(classes: DataFrame, k: int, max_iter: int, stop_words) -> tuple[DataFrame, DataFrame]:
+    """(class_id, topic, topic_weight) of each class with terms, and the topics' term weights."""
+    weights = tfidf(classes, "class_id", "description", stop_words)
+    w, h, _ = nmf(weights.select(F.col("class_id").alias("doc"), "term",
+                                 F.col("weight").alias("x")), k=k, max_iter=max_iter)
+    return w.select(F.col("doc").alias("class_id"), dominant_topic(w).alias("topic"),
+                    F.array_max("f").alias("topic_weight")), h
+
 
 def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
                           stop_words=DEFAULT_STOP_WORDS) -> DataFrame:
     """Topics of class descriptions: TF-IDF, a k-topic non-negative factorisation, the ten
     heaviest terms of each topic, and each class's dominant topic with its top-teacher
     flag and creation year."""
-    from trialscope.models.topics import dominant_topic, nmf, top_terms
     classes = table(spark, data_dir, "classes")
-    weights = tfidf(classes, "class_id", "description", stop_words)
-    w, h, _ = nmf(weights.select(F.col("class_id").alias("doc"), "term",
-                                 F.col("weight").alias("x")), k=k, max_iter=max_iter)
+    dom, h = class_topics(classes, k, max_iter, stop_words)
     terms = (top_terms(h, 10).groupBy("topic")
              .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
              .select("topic", F.transform("_t", lambda e: e["term"]).alias("top_terms")))
-    dom = w.select(F.col("doc").alias("class_id"), dominant_topic(w).alias("topic"),
-                   F.array_max("f").alias("topic_weight"))
     info = classes.select("class_id", "is_top_teacher",
                           F.year("create_time").alias("created_year"))
     return (dom.join(terms, "topic", "left").join(info, "class_id", "left")
             .select("class_id", "topic", "topic_weight", "top_terms", "is_top_teacher",
                     "created_year"))
+
+
+def class_topic_flags(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
+                      stop_words=DEFAULT_STOP_WORDS) -> DataFrame:
+    """Topic features of each class for later models: one flag per topic, set for the class's
+    dominant one. Classes without terms have no flag set. Topics and flags are both kept as
+    tables in the run's folder."""
+    folder = new_run_dir(spark, "class_topics")
+    classes = table(spark, data_dir, "classes")
+    class_topics(classes, k, max_iter, stop_words)[0].write.parquet(f"{folder}/dominant")
+    topics = spark.read.parquet(f"{folder}/dominant")
+    flags = [F.coalesce((F.col("topic") == i).cast("int"), F.lit(0)).alias(f"topic_{i}") for i in range(k)]
+    classes.join(topics, "class_id", "left").select(
+        "class_id", "is_top_teacher", F.year("create_time").alias("created_year"), *flags).write.parquet(
+        f"{folder}/flags")
+    return spark.read.parquet(f"{folder}/flags")
