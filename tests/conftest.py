@@ -8,7 +8,7 @@ import pytest
 from trialscope.session import build_session
 
 TABLES = ["starts", "subs_meta", "video_views", "classes", "comments", "discussions",
-          "projects", "reviews", "follows", "visits", "word_valence"]
+          "projects", "reviews", "follows", "visits", "word_valence", "payments"]
 
 
 def data_root() -> str:
