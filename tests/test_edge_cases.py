@@ -220,3 +220,14 @@ def test_forest_does_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert runs[0] and runs[0] == runs[1]
+
+
+def test_codes_follow_value_order_across_tasks(spark):
+    values = [f"v{i * 7919 % 5000:04d}" for i in range(5000)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so few values would else share one task
+    try:
+        rows = code_lookup(spark.createDataFrame([(v,) for v in values], "v string"), "v").collect()
+    finally:
+        spark.conf.set(setting, "true")
+    assert {r["value"]: r["code"] for r in rows} == {v: i for i, v in enumerate(sorted(values))}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import WATCH_BUCKETS, strip_tags, watch_bucket
+from trialscope.session import cut_lineage
 
 # Largest vocabulary turned into columns; a larger one means a free-text column.
 MAX_VOCABULARY = 10_000
@@ -86,13 +87,18 @@ def code_lookup(df: DataFrame, col: str) -> DataFrame:
     """(value, code, volume): distinct non-null values in code-point order get codes
     0, 1, 2, ...; volume counts the rows holding each value.
 
-    The dictionary is aggregated first (one row per value), so the ranking
-    window runs over the small dictionary, not over the rows.
+    The dictionary (one row per value) is sorted across tasks and numbered within each
+    part; a part's codes start after the values of the parts before it.
     """
     counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
               .agg(F.count(F.lit(1)).alias("volume")))
-    code = (F.row_number().over(Window.orderBy("value")) - 1).cast("int")
-    return counts.select("value", code.alias("code"), "volume")
+    ordered = cut_lineage(counts.orderBy("value").withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("value")) - 1
+    return ordered.withColumn("_place", place).join(starts, "_part").select(
+        "value", (F.col("_start") + F.col("_place")).cast("int").alias("code"), "volume")
 
 
 def category_codes(df: DataFrame, cols: list[str], lookups: dict | None = None) -> DataFrame:
