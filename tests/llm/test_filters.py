@@ -52,6 +52,35 @@ def test_leaks_survive_replaced_words(spark, documents):
     assert find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def _best_stretch(text, item):
+    """The largest share of agreeing words, by comparing all places of both texts."""
+    best = 0
+    for shift in range(11 - len(item), len(text) - 10):
+        same = [text[i + shift] == w for i, w in enumerate(item) if 0 <= i + shift < len(text)]
+        for place in range(len(same) - 10) if any(same) else ():
+            stretch = same[max(place - 10, 0):place + 21]
+            best = max(best, sum(stretch) / len(stretch))
+    return best
+
+
+def test_leaks_match_a_search_of_all_places(spark, documents):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**4)}" for _ in range(n)]
+    items, texts = [words(n) for n in range(15, 61, 3)], []
+    for item in items:
+        for first in range(5):
+            texts.append([("x" if i % 5 == first else w) for i, w in enumerate(item)])
+        for part in (0.2, 0.2, 0.2, 0.25, 0.3):
+            replaced = rng.sample(range(len(item)), int(part * len(item)))
+            texts.append([("x" if i in replaced else w) for i, w in enumerate(item)])
+    texts = [words(rng.choice([0, 30])) + t + words(rng.choice([0, 30])) for t in texts]
+    best = {(i, j): _best_stretch(t, item) for i, t in enumerate(texts) for j, item in enumerate(items)}
+    want = {k: share for k, share in best.items() if share >= 0.8}
+    benchmark = spark.createDataFrame([(j, " ".join(item)) for j, item in enumerate(items)], "item_id long, text string")
+    got = find_leaks(documents([(i, " ".join(t), "s") for i, t in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.overlap for r in got} == want and 100 < len(want) < len(texts)
+
+
 def test_widespread_lines_go_and_copies_stay(documents):
     notice = "all rights are reserved by us"
     own = lambda i: f"this page number {i} has a text of its own that is long enough\nand a second line {i} to go with it"

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 1: the word counts, 0: any word may stand there. A replaced word hides a position from
-#: one mask but seldom from both.
-MASKS = ("11011001101", "10110111011")
+#: 1: the word counts, 0: any word may stand there. Wherever a fifth of the words of a stretch
+#: of 11 to 31 words are replaced, at least one mask fits in somewhere between them.
+MASKS = ("01110110100", "00011101101", "01101011001", "11001001110", "11010100011", "10100010111", "00111110010")
 #: Hashes of the benchmark that are sent to every executor: 4 million rows are below 200 MB.
 BROADCAST_HASHES = 4_000_000
 
@@ -46,9 +46,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                reach: int = 10, likeness: float = 0.8) -> DataFrame:
     """(id, item, n_hits, overlap): the benchmark items that each document repeats.
 
-    A hit counts if at least ``likeness`` of the words agree from ``reach`` words
-    before the seed to ``reach`` words after it, as far as both texts go.
-    ``overlap`` is the best such share, ``n_hits`` the number of hits that count.
+    Texts are compared over stretches from ``reach`` words before a place to ``reach``
+    words after the mask that is laid there, as far as both texts go. A hit counts if at
+    least ``likeness`` of the words agree in a stretch that holds its seed. ``overlap`` is
+    the best such share, ``n_hits`` the number of hits that count. With the masks, reach
+    and likeness given here, no stretch that is alike enough is missed.
     """
     span = len(masks[0])
     items = benchmark.select(F.col(item_col).alias("_item"),
@@ -58,15 +60,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         targets = F.broadcast(targets)
     texts = docs.select(F.col(id_col).alias("_doc"), passage_words(F.col(text_col)).alias("_words"))
     hits = _positions(texts, "_words", "_at", "_seed", masks).join(targets, "_seed")
-    before = F.least(F.lit(reach), F.col("_at"), F.col("_item_at"))
-    length = F.least(before + span + reach, F.size("_words") - F.col("_at") + before,
+    before = F.least(F.lit(2 * reach), F.col("_at"), F.col("_item_at"))
+    length = F.least(before + span + 2 * reach, F.size("_words") - F.col("_at") + before,
                      F.size("_item_words") - F.col("_item_at") + before)
     # The words are cut out here, as generated code, and compared after it: a comparison
     # within the join would have each position carry a copy of its whole document.
-    sides = hits.select("_doc", "_item", F.slice("_words", F.col("_at") - before + 1, length).alias("_a"),
+    sides = hits.select("_doc", "_item", before.alias("_before"),
+                        F.slice("_words", F.col("_at") - before + 1, length).alias("_a"),
                         F.slice("_item_words", F.col("_item_at") - before + 1, length).alias("_b"))
-    agreeing = F.size(F.filter(F.zip_with("_a", "_b", lambda a, b: a == b), lambda same: same))
-    share = agreeing / F.size("_a")
+    agreeing = F.array_join(F.zip_with("_a", "_b", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
+    sides = sides.select("_doc", "_item", "_before", agreeing.alias("_same"))
+
+    def stretch_share(place: Column) -> Column:
+        start = F.greatest(place - reach, F.lit(0))
+        size = F.least(place + span + reach, F.length("_same")) - start
+        return F.length(F.replace(F.substring("_same", start + 1, size), F.lit("0"), F.lit(""))) / size
+
+    places = F.sequence(F.greatest(F.col("_before") - reach, F.lit(0)),
+                        F.least(F.col("_before") + reach, F.length("_same") - span))
+    sides = sides.select("_doc", "_item", F.array_max(F.transform(places, stretch_share)).alias("_share"))
+    share = F.col("_share")
     return sides.groupBy("_doc", "_item").agg(
         F.count_if(share >= likeness).alias("n_hits"), F.max(share).alias("overlap")).where(
         F.col("overlap") >= likeness).withColumnsRenamed({"_doc": id_col, "_item": item_col})
