@@ -94,6 +94,16 @@ def test_widespread_lines_go_and_copies_stay(documents):
     assert sorted(got, key=lambda r: r[0]) == [(i, cut.get(i, t), int(i in cut)) for i, t, _ in rows]
 
 
+def test_pages_of_mostly_boilerplate_are_cut(documents):
+    notices = ["all rights are reserved by us", "read our terms before you use this site"]
+    rows = [(i, "\n".join([notices[0], f"page {i}", notices[1]]), f"s{i}") for i in range(4)]
+    story = [f"line {n} of a long story that many sites have copied" for n in range(12)]
+    rows += [(10 + i, "\n".join(story + [f"posted {i}"]), f"s{i}") for i in range(4)]
+    rows += [(20, notices[0], "s0")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_widespread_lines(documents(rows)).collect()}
+    assert got == {i: (f"page {i}", 2) for i in range(4)} | {i: (t, 0) for i, t, _ in rows[4:8]} | {20: ("", 1)}
+
+
 def test_urls(spark):
     rules = [Rule("com", "/", "allow"), Rule("bad.com", "/x/", "block"), Rule("net", "/", "block")]
     urls = [f"https://good{i}.com/news/{i}" for i in range(40)] + [f"http://casino{i}.net/win-{i}" for i in range(40)]

@@ -6,9 +6,10 @@ whose estimate is near the threshold are counted exactly, and lines on enough si
 out of every document.
 
 Lines are compared without white space at their ends and regardless of case. Lines of few
-words repeat by chance and are kept. A document most of whose text would go is a copy of a
-page rather than a page with boilerplate: it stays whole, for near-duplicate removal to judge.
-Null texts stay null. A null site is no site.
+words repeat by chance and are kept. The lines of a page that was copied to many sites are
+as widespread as boilerplate. So a document stays whole if most of its text would go and it is a
+near copy of another whole document: near-duplicate removal then finds the same group and keeps
+one of it. Null texts stay null. A null site is no site.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.llm.simhash import near_duplicates
 from trialscope.session import cut_lineage
 
 #: 2 ** 10 registers: a standard error of 3.3%.
@@ -49,19 +51,33 @@ def widespread_lines(docs: DataFrame, site_col: str, text_col: str, min_sites: i
         F.col("n_sites") >= min_sites)
 
 
+def copied_texts(docs: DataFrame, text_col: str) -> DataFrame:
+    """(_text): hashes of the texts that have an equal or a near copy in another row."""
+    groups = near_duplicates(docs.select(F.xxhash64(text_col).alias("_text"), text_col), "_text", text_col)
+    equal = groups.groupBy("_text").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_text")
+    # A group is known by one of its texts, which is a copy if the group has any other.
+    near = groups.where("_text <> component_id").select(F.explode(F.array("_text", "component_id")).alias("_text"))
+    return equal.union(near).distinct()
+
+
 def remove_widespread_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", min_sites: int = 3,
                             min_words: int = 5, most_removed: float = 0.5,
                             count_col: str = "n_removed") -> DataFrame:
-    """``docs`` with the widespread lines cut out of ``text_col``, and how many these were."""
+    """``docs`` with the widespread lines cut out of ``text_col``, and how many these were.
+
+    Only copies of other documents that would lose more than ``most_removed`` of their text keep them.
+    """
     spread = cut_lineage(widespread_lines(docs, site_col, text_col, min_sites, min_words))
     # Lines to cut are kept by text, so copies of a document share them.
     cuts = _long_lines(docs, text_col, min_words, F.xxhash64(text_col).alias("_text")).join(
         spread, "_key", "left_semi").groupBy("_text").agg(F.collect_set("_key").alias("_cuts"))
+    copied = copied_texts(docs, text_col).withColumn("_copied", F.lit(True))
+    cuts = cuts.join(copied, "_text", "left")
     marked = docs.withColumn("_text", F.xxhash64(text_col)).join(cuts, "_text", "left").drop("_text")
     lines = F.split(F.col(text_col), "\n")
     kept = F.array_join(F.filter(lines, lambda line: ~F.array_contains("_cuts", line_key(line))), "\n")
     tried = marked.withColumn("_kept", F.when(F.col("_cuts").isNotNull(), kept))
-    is_page = F.length("_kept") >= (1 - most_removed) * F.length(text_col)
+    is_cut = F.col("_kept").isNotNull() & (F.col("_copied").isNull() | (F.length("_kept") >= (1 - most_removed) * F.length(text_col)))
     n_lines = F.size(lines) - F.when(F.col("_kept") == "", 0).otherwise(F.size(F.split("_kept", "\n")))
-    return tried.withColumns({text_col: F.when(is_page, F.col("_kept")).otherwise(F.col(text_col)),
-                              count_col: F.when(is_page, n_lines).otherwise(0)}).drop("_cuts", "_kept")
+    return tried.withColumns({text_col: F.when(is_cut, F.col("_kept")).otherwise(F.col(text_col)),
+                              count_col: F.when(is_cut, n_lines).otherwise(0)}).drop("_cuts", "_copied", "_kept")
