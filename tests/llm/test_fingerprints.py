@@ -75,3 +75,14 @@ def test_order_minhash_counts_repeats(spark):
     rows = spark.createDataFrame([("a b c",), ("a b c a b c a b c",)], "text string")
     prints = [r.f for r in with_fingerprint(rows, "text", "f").collect()]
     assert prints[0] != prints[1]
+
+
+def test_order_minhash_tells_repetitive_texts_apart(spark):
+    rng = random.Random(9)
+    passage, other = ([f"w{rng.randrange(10**6)}" for _ in range(400)] for _ in range(2))
+    pairs = {"number of repeats": (passage * 3, passage * 200), "swapped halves": (passage * 20 + other * 20, other * 20 + passage * 20),
+             "one more repeat": (passage * 20, passage * 21)}
+    rows = spark.createDataFrame([(k, " ".join(a), " ".join(b)) for k, (a, b) in pairs.items()], "k string, a string, b string")
+    both = with_fingerprint(with_fingerprint(rows, "a", "f"), "b", "g")
+    near = {r.k: r.near for r in both.select("k", likeness(F.col("f"), F.col("g")).alias("near")).collect()}
+    assert near["number of repeats"] < 0.3 and near["swapped halves"] < 0.9 < near["one more repeat"] < 1

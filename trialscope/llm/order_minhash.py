@@ -1,13 +1,13 @@
 """Order MinHash: document fingerprints that are sensitive to edit distance.
 
 A text is cut into k-mers of consecutive words, each numbered by how often it occurred
-before, so that repeats count. They are ordered by the hash of the k-mer, then by this
-number, and dealt into bins by the hash. Each bin selects its smallest few, puts them
+before. K-mer and number are hashed together, so that each repeat counts as a k-mer of its
+own. The hashes are dealt into bins. Each bin selects its smallest few, puts them
 back into text order and hashes them as a tuple. Two texts share
-a bin's tuple if they share those k-mers in the same order: edits and moved passages
-both lower the number of shared tuples.
+a bin's tuple if they share those k-mers in the same order: edits, moved passages and
+other numbers of repeats all lower the number of shared tuples.
 
-One hash per k-mer serves all bins, so the work grows with the text alone. Null and
+One hash per numbered k-mer serves all bins, so the work grows with the text alone. Null and
 empty texts have an empty fingerprint, which is like another empty one only. Texts
 with fewer words than a k-mer are one k-mer. All expressions are built-in functions.
 """
@@ -27,6 +27,10 @@ def _bin(x: Column) -> Column:
     return F.shiftrightunsigned(x, 64 - BIN_BITS)
 
 
+def _hash(x: Column) -> Column:
+    return F.shiftrightunsigned(x, 24)
+
+
 def _pack(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(F.lit(~POSITION)).bitwiseOR(position.bitwiseAND(F.lit(POSITION)))
 
@@ -38,8 +42,18 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
     kmers = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("_words") - WORDS, F.lit(0))),
         lambda i: _pack(F.xxhash64(*[F.get(F.col("_words"), i + n) for n in range(WORDS)]), i.cast("long")))
-    # Sorted, a bin's k-mers stand together, and the occurrences of a k-mer in text order.
+    # Sorted, the occurrences of a k-mer stand together in text order.
     out = out.withColumn("_kmers", F.when(F.size("_words") > 0, F.sort_array(kmers)))
+    out = out.withColumn("_firsts", F.filter(F.sequence(F.lit(0), F.size("_kmers") - 1), lambda j: (j == 0) | (
+        _hash(F.get(F.col("_kmers"), j)) != _hash(F.get(F.col("_kmers"), j - 1)))))
+
+    def occurrences(first: Column, n: Column) -> Column:
+        after = F.coalesce(F.get(F.col("_firsts"), n + 1), F.size("_kmers"))
+        return F.transform(F.slice("_kmers", first + 1, after - first), lambda x, number: F.when(
+            number == 0, x).otherwise(_pack(F.xxhash64(_hash(x), number), x)))
+
+    # Sorted again, a bin's k-mers stand together.
+    out = out.withColumn("_kmers", F.sort_array(F.flatten(F.transform("_firsts", occurrences))))
     smallest = F.filter("_kmers", lambda x, j: (j < SELECTED) | (_bin(F.get(F.col("_kmers"), j - SELECTED)) != _bin(x)))
     out = out.withColumn("_smallest", smallest)
 
@@ -48,7 +62,7 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
         chosen = F.filter(F.slice("_smallest", start + 1, F.lit(SELECTED)), lambda x: _bin(x) == _bin(first))
         # With the position in the upper bits, sorting restores the order of the text.
         in_order = F.sort_array(F.transform(
-            chosen, lambda x: F.shiftleft(x, 40).bitwiseOR(F.shiftrightunsigned(x, 24))))
+            chosen, lambda x: F.shiftleft(x, 40).bitwiseOR(_hash(x))))
         digest = F.xxhash64(F.transform(in_order, lambda x: F.shiftleft(x, 24)))
         return F.substring(F.hex(_bin(first) * 65536 + digest.bitwiseAND(F.lit(65535)) + (1 << 24)), 2, 6)
 
@@ -56,7 +70,7 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
         _bin(F.get(F.col("_smallest"), j)) != _bin(F.get(F.col("_smallest"), j - 1))))
     sections = F.transform(starts, section)
     return out.withColumn(name, F.coalesce(F.lower(F.array_join(sections, "")), F.lit(""))).drop(
-        "_words", "_kmers", "_smallest")
+        "_words", "_kmers", "_firsts", "_smallest")
 
 
 def likeness(a: Column, b: Column) -> Column:
