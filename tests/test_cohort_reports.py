@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from tables import assert_same_rows, sf_dir
 from trialscope.plans import cohort_reports as cr
 
 CASES = [

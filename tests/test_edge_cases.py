@@ -19,7 +19,7 @@ from trialscope.sources.specs import TABLE_SCHEMAS
 from trialscope.sources.stages import latest_run, write_run
 
 T = dt.datetime
-from conftest import sf_dir
+from tables import sf_dir
 
 
 def start(uid, sid, ts, paid=None, refunded=None, length=7, **kw):

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from tables import assert_same_rows, sf_dir
 from trialscope.plans import feature_pipeline as fp
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
+from tables import assert_same_rows, duck, sf_dir
 from trialscope.operators.graph import hits
 from trialscope.plans import graph_reports as gr
 

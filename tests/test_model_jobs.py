@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from conftest import sf_dir
+from tables import sf_dir
 from trialscope.plans import model_jobs as mj
 
 SMALL_GRID = {"numTrees": [5, 10], "maxDepth": [2, 3]}

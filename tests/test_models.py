@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import sf_dir
+from tables import sf_dir
 from trialscope.plans import model_jobs as mj
 
 

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import assert_same_rows, sf_dir
+from tables import assert_same_rows, sf_dir
 from trialscope.sources.specs import TABLE_SCHEMAS
 from trialscope.streaming import feeds
 from trialscope.streaming.upsert import read_totals, run_totals_stream

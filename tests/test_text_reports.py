@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
+from tables import assert_same_rows, duck, sf_dir
 from trialscope.plans import text_reports as tx
 
 CASES = [

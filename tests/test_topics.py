@@ -1,6 +1,6 @@
 import numpy as np
 
-from conftest import sf_dir
+from tables import sf_dir
 from trialscope.models.topics import nmf
 from trialscope.plans import text_reports as tx
 
