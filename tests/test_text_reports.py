@@ -5,6 +5,7 @@ import pytest
 
 from tables import assert_same_rows, duck, sf_dir
 from trialscope.plans import text_reports as tx
+from trialscope.plans.common import cohort
 
 CASES = [
     (tx.html_strip, tx.HTML_STRIP_SQL),
@@ -55,6 +56,17 @@ def test_sentiment_matches_brute_force(spark, scale):
             assert abs(a - b) < 1e-9, (cid, text, exp, r)
 
 
+def test_sentiment_of_each_user_is_the_mean_of_their_comments(spark):
+    d = sf_dir("odd")
+    comments = tx.comment_sentiment(spark, d).toPandas().rename(columns={"user_id": "user_uid"})
+    want = cohort(spark, d).select("user_uid", "success").toPandas().merge(comments.dropna(subset="user_uid"), on="user_uid")
+    want = want.groupby(["user_uid", "success"])[["neg", "neu", "pos", "compound"]].mean()
+    got = tx.comment_sentiment_by_outcome(spark, d).toPandas()
+    assert len(got) == 4 * len(want) > 0
+    for r in got.itertuples():
+        assert r.value == pytest.approx(want.loc[(r.user_uid, r.success), r.metric], abs=1e-12)
+
+
 def test_sentiment_rules_on_made_up_comments(spark):
     # Invented comments and lexicon for the test.
     docs = spark.createDataFrame(

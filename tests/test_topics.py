@@ -2,6 +2,7 @@ import numpy as np
 
 from tables import sf_dir
 from trialscope.models.topics import nmf
+from trialscope.operators.text import english_stop_words
 from trialscope.plans import text_reports as tx
 
 
@@ -24,3 +25,10 @@ def test_class_topics_cover_every_described_class(spark):
     for r in out:
         assert 0 <= r["topic"] < 4
         assert r["top_terms"] and len(r["top_terms"]) <= 10
+
+
+def test_topics_hold_no_english_stop_words(spark):
+    stops = {"how", "what", "if", "can", "the", "don"}
+    assert stops <= set(english_stop_words())
+    topics = tx.class_topic_discovery(spark, sf_dir("sf0.01"), k=6, max_iter=4).select("top_terms").distinct().collect()
+    assert topics and not stops & {term for r in topics for term in r.top_terms}

@@ -10,7 +10,7 @@ from P(convert) >= 0.5 so that prediction and probability always agree.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
+from pyspark.ml.classification import (DecisionTreeClassifier,
                                        MultilayerPerceptronClassifier, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
@@ -25,7 +25,6 @@ SEED = 42
 # Default parameters of each family; callers override them per run.
 DEFAULTS = {
     "forest": {"numTrees": 150, "maxDepth": 13},
-    "boosted": {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1},
     "tree": {"maxDepth": 5, "minInstancesPerNode": 10},
     "mlp": {"maxIter": 100, "hidden": 100},
     "logistic": {},
@@ -53,10 +52,6 @@ def estimator(kind: str, params: dict, n_features: int, weight_col: str | None):
         est = RandomForestClassifier(labelCol="success", featuresCol="features", seed=SEED,
                                      numTrees=int(p["numTrees"]), maxDepth=int(p["maxDepth"]),
                                      minInstancesPerNode=int(p.get("minInstancesPerNode", 1)))
-    elif kind == "boosted":
-        est = GBTClassifier(labelCol="success", featuresCol="features", seed=SEED,
-                            maxIter=int(p["maxIter"]), maxDepth=int(p["maxDepth"]),
-                            stepSize=float(p["stepSize"]))
     elif kind == "tree":
         est = DecisionTreeClassifier(labelCol="success", featuresCol="features", seed=SEED,
                                      maxDepth=int(p["maxDepth"] if p["maxDepth"] is not None
@@ -70,7 +65,7 @@ def estimator(kind: str, params: dict, n_features: int, weight_col: str | None):
                                              seed=SEED, maxIter=int(p["maxIter"]))
     else:
         raise ValueError(f"unknown model family {kind}")
-    if weight_col and kind in ("forest", "boosted", "tree", "gaussian_nb"):
+    if weight_col and kind in ("forest", "tree", "gaussian_nb"):
         est = est.setWeightCol(weight_col)
     return est
 

@@ -41,6 +41,36 @@ def column_names(names: list[str]) -> dict:
     return out
 
 
+#: Edges at which boosted trees may cut seconds watched, shares and flags. They do not depend on the data.
+SECONDS_EDGES = [0.0, *(2.0 ** (3 + step / 2) for step in range(29))]
+SHARE_EDGES = [part / 16 for part in range(16)]
+FLAG_EDGES = [0.0]
+
+
+def bin_edges(features: dict) -> dict:
+    """Column -> edges, for feature name -> column."""
+    def edges(name: str) -> list[float]:
+        if name.startswith(("watch_day_", "length_day_")):
+            return SECONDS_EDGES
+        return SHARE_EDGES if name.startswith("share=") else FLAG_EDGES
+
+    return {column: edges(name) for name, column in features.items()}
+
+
+def edge_day_columns(cols: dict) -> list:
+    """The twelve edge-day measures under their feature columns, nulls as 0."""
+    return [F.coalesce(F.col(f"`{base}_{d}`"), F.lit(0.0)).cast("double").alias(cols[f"{base}_{d}"])
+            for d in EDGE_DAYS for base in ("watch_day", "length_day")]
+
+
+def watch_table(starts: DataFrame, views: DataFrame):
+    """(wide, features): the users and edge-day measures of the feature table alone, from one scan of the views."""
+    c = trial_cohort(starts)
+    cols = column_names([f"{base}_{d}" for d in EDGE_DAYS for base in ("watch_day", "length_day")])
+    edges = edge_day_features(c, watch_by_trial_day(c, views))
+    return c.join(edges, "user_uid").select("user_uid", "success", "segment", *edge_day_columns(cols)), cols
+
+
 def cleaned_table(starts: DataFrame, views: DataFrame, classes: DataFrame, meta: DataFrame
                   ) -> DataFrame:
     """Cohort users with a view on elapsed days 1..30, with their channel, the twelve edge-day
@@ -85,10 +115,7 @@ def build_feature_table(starts: DataFrame, views: DataFrame, classes: DataFrame,
     for ch in channels:
         exprs.append(F.when(F.col("sub_utm_channel") == F.lit(ch), 1.0).otherwise(0.0)
                      .alias(cols[f"channel={ch}"]))
-    for d in EDGE_DAYS:
-        for base in ("watch_day", "length_day"):
-            exprs.append(F.coalesce(F.col(f"`{base}_{d}`"), F.lit(0.0)).cast("double")
-                         .alias(cols[f"{base}_{d}"]))
+    exprs += edge_day_columns(cols)
     for s in subcategories:
         exprs.append(F.coalesce(F.col(f"`share__{s}`"), F.lit(0.0)).cast("double")
                      .alias(cols[f"share={s}"]))

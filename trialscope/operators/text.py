@@ -8,8 +8,9 @@ without gathering a document's tokens in one place twice.
 
 from __future__ import annotations
 
-import math
+import re
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,12 @@ DEFAULT_STOP_WORDS = [
 ]
 
 
+def english_stop_words() -> list[str]:
+    """Spark's full list of English stop words, as terms: of contractions, the parts of two letters and more."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return sorted({term for word in words for term in re.findall(r"\w{2,}", word.lower())})
+
+
 def sentiment_tokens(text: Column) -> Column:
     """Tags removed, lower-cased, split on white space, edge punctuation stripped, empties
     dropped."""
@@ -115,7 +122,3 @@ def tfidf(docs: DataFrame, key: str, text: str, stop_words=DEFAULT_STOP_WORDS) -
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     return raw.join(norms, key).select(key, "term", (F.col("_raw") / F.col("_norm")).alias(
         "weight"))
-
-
-def idf_value(n: int, df: int) -> float:
-    return math.log((1.0 + n) / (1.0 + df)) + 1.0

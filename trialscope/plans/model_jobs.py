@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.models import classifiers as clf
-from trialscope.models.feature_table import align, build_feature_table
+from trialscope.models.boosting import BoostParams, fit_boosters, score_rows
+from trialscope.models.feature_table import align, bin_edges, build_feature_table, watch_table
 from trialscope.models.store import append_metrics, load_segment_model, save_segment_model
 from trialscope.operators import evaluation as ev
 from trialscope.operators import features as fe
@@ -29,9 +30,9 @@ SEGMENT_NAMES = list(SEGMENTS.values())
 DEFAULT_GRID = {"numTrees": [50, 100], "maxDepth": [5, 7]}
 # The project's forest: the default model, its report and its importances.
 FOREST = {"numTrees": 150, "maxDepth": 13}
-# Partitions of the training tables. MLlib samples rows by partition, so a fixed layout
-# makes fits repeatable whatever the session's number of shuffle partitions.
-TRAINING_PARTITIONS = 32
+# Partitions of a training table: so many, and one more for each so many rows.
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 50_000
+SEARCH_COLUMNS = "segment string, candidate string, mean_score double, std_score double, is_best boolean"
 ENGAGEMENT_FEATURES = ["comment_count", "comment_score", "discussion_count", "discussion_score",
                        "follow_count", "project_count", "project_upvotes", "review_count",
                        "review_rating_mean", "is_cancel_during_trial"]
@@ -39,8 +40,13 @@ DAY_FEATURES = [f"day_{d}" for d in range(1, 32)]
 
 
 def fixed_layout(rows: DataFrame) -> DataFrame:
-    """Stores ``rows`` in an order that depends on the users alone."""
-    return cut_lineage(rows.repartition(TRAINING_PARTITIONS, "user_uid").sortWithinPartitions("user_uid"))
+    """Stores ``rows`` in an order that depends on the users alone.
+
+    MLlib samples rows by partition, so fits repeat whatever the session's shuffle partitions are.
+    """
+    stored = cut_lineage(rows)
+    partitions = LEAST_PARTITIONS + stored.count() // ROWS_PER_PARTITION
+    return cut_lineage(stored.repartition(partitions, "user_uid").sortWithinPartitions("user_uid"))
 
 
 def model_inputs(spark: SparkSession, data_dir: str, vocab: dict | None = None):
@@ -58,6 +64,12 @@ def model_inputs(spark: SparkSession, data_dir: str, vocab: dict | None = None):
     return wide, features, cols, watch, vocab
 
 
+def watch_inputs(spark: SparkSession, data_dir: str):
+    """(users with their edge-day watch measures and split, features), for models that use no others."""
+    rows, features = watch_table(table(spark, data_dir, "starts"), table(spark, data_dir, "video_views"))
+    return fixed_layout(train_test_split(rows)), features
+
+
 def parts(wide: DataFrame, segment: str):
     seg = wide.where(F.col("segment") == segment)
     return seg.where(F.col("split") == "train"), seg.where(F.col("split") == "test")
@@ -74,8 +86,11 @@ def per_segment(wide: DataFrame, fn) -> DataFrame:
 
 def classifier_job(spark: SparkSession, data_dir: str, kind: str, params: dict | None = None,
                    weighted: bool = False, watch_only: bool = False) -> DataFrame:
-    wide, _, cols, watch, _ = model_inputs(spark, data_dir)
-    use = watch if watch_only else cols
+    if watch_only:
+        wide, features = watch_inputs(spark, data_dir)
+        use = list(features.values())
+    else:
+        wide, _, use, _, _ = model_inputs(spark, data_dir)
     return per_segment(wide, lambda seg, tr, te: clf.fit_and_score(kind, tr, te, use, params,
                                                                    weighted)).select(
         "user_uid", "segment", "success", "prediction", "probability")
@@ -88,11 +103,21 @@ def forest_classifier(spark: SparkSession, data_dir: str, num_trees: int = FORES
                           {"numTrees": num_trees, "maxDepth": max_depth}, weighted=True)
 
 
+def boosted_scores(wide: DataFrame, features: dict, params: BoostParams) -> DataFrame:
+    """Hold-out users scored by boosted trees of their segment; both segments are fitted together."""
+    edges = bin_edges({n: c for n, c in features.items() if n != "trial_length_days"})
+    of = [F.col("segment") == seg for seg in SEGMENT_NAMES]
+    boosters = fit_boosters(wide, edges, [params] * len(of), [seg & (F.col("split") == "train") for seg in of])
+    scored = score_rows(wide.where(F.col("split") == "test"), edges, boosters, of)
+    return scored.select("user_uid", "segment", "success", (F.col("probability") >= 0.5).cast("int").alias("prediction"),
+                         "probability")
+
+
 def boosted_classifier(spark: SparkSession, data_dir: str, rounds: int = 20, depth: int = 4,
-                       learning_rate: float = 0.1) -> DataFrame:
-    """Gradient-boosted trees per segment, scored on the hold-out users."""
-    return classifier_job(spark, data_dir, "boosted",
-                          {"maxIter": rounds, "maxDepth": depth, "stepSize": learning_rate})
+                       learning_rate: float = 0.2, l1: float = 0.1) -> DataFrame:
+    """Gradient-boosted trees per segment with penalised leaves, scored on the hold-out users."""
+    wide, features, _, _, _ = model_inputs(spark, data_dir)
+    return boosted_scores(wide, features, BoostParams(rounds, depth, learning_rate, l1))
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +162,8 @@ def decision_tree_classifier(spark: SparkSession, data_dir: str, max_depth: int
 def lasso_regression(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
     """L1 linear regression of the label on the twelve watch measures per segment, with
     its hold-out R squared."""
-    wide, features, _, watch, _ = model_inputs(spark, data_dir)
-    names = {c: n for n, c in features.items()}
+    wide, features = watch_inputs(spark, data_dir)
+    watch, names = list(features.values()), {c: n for n, c in features.items()}
     rows = []
     for seg in SEGMENT_NAMES:
         train, test = parts(wide, seg)
@@ -258,8 +283,7 @@ def search_rows(spark: SparkSession, wide: DataFrame, cols: list[str], grid: dic
         res = search_segment(train, cols, grid)
         best = max(range(len(res)), key=lambda i: (res[i][1], -i))
         rows += [(seg, name, mean, std, i == best) for i, (name, mean, std) in enumerate(res)]
-    return spark.createDataFrame(rows, "segment string, candidate string, mean_score double, "
-                                       "std_score double, is_best boolean")
+    return spark.createDataFrame(rows, SEARCH_COLUMNS)
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
@@ -284,9 +308,16 @@ def summarize_search(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("candidates"), F.avg("mean_score").alias("mean_score"))
 
 
-def tuning_summary(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
-    """Mean cross-validation score per value of each tuned hyperparameter."""
-    return summarize_search(hyperparameter_search(spark, data_dir, grid))
+def tuning_summary(spark: SparkSession, data_dir: str, grid: dict | None = None,
+                   results_dir: str | None = None) -> DataFrame:
+    """Mean cross-validation score per value of each tuned hyperparameter.
+
+    Reads the results of an earlier search in ``results_dir``, or searches first.
+    """
+    if results_dir is None:
+        results_dir = new_run_dir(spark, "hyperparameter_search")
+        hyperparameter_search(spark, data_dir, grid, results_dir)
+    return summarize_search(spark.read.csv(f"{results_dir}/candidates", SEARCH_COLUMNS, header=True))
 
 
 def train_segments(spark: SparkSession, data_dir: str, model_dir: str, grid: dict | None = None,
@@ -374,8 +405,10 @@ def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None
     model = clf.fit_pipeline("forest", train, cols, params, weighted=True, scale="standard")
     model_features = {n: c for n, c in features.items() if n != "trial_length_days"}
     save_segment_model(spark, model, model_features, vocab, f"{model_dir}/month")
-    append_metrics(spark, f"{model_dir}/metrics_log", "month", "forest", params, {})
-    before = clf.score(model, test).select("user_uid", F.col("probability").alias("prob_before"))
+    scored = cut_lineage(clf.score(model, test))
+    append_metrics(spark, f"{model_dir}/metrics_log", "month", "forest", params,
+                   {"precision": precision_one(scored), "auc": auc_of(scored).get("month")})
+    before = scored.select("user_uid", F.col("probability").alias("prob_before"))
     other = spark.newSession()
     loaded, feats, _ = load_segment_model(other, f"{model_dir}/month")
     after = clf.score(loaded, align(test, feats)).select(
@@ -384,8 +417,8 @@ def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def cancel_rule_plus_model(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
-    """Cancelled users get 0; the others get their segment's decision tree, trained on all
-    training users; every group is scored on the same hold-out users."""
+    """Cancelled users get 0; the others get their segment's decision tree, trained on users
+    who did not cancel; every group is scored on the same hold-out users."""
     rows = tree_inputs(spark, data_dir).where(
         ~((F.col("success") == 1) & (F.col("is_cancel_during_trial") == 1)))
     names = {"week": "weekly", "month": "monthly"}
@@ -393,7 +426,7 @@ def cancel_rule_plus_model(spark: SparkSession, data_dir: str, max_depth: int =
     for seg in SEGMENT_NAMES:
         seg_rows = rows.where(F.col("segment") == seg)
         test = seg_rows.where(F.col("split") == "test")
-        train = seg_rows.where(F.col("split") == "train")
+        train = seg_rows.where((F.col("split") == "train") & (F.col("is_cancel_during_trial") == 0))
         model = clf.fit_pipeline("tree", train, ENGAGEMENT_FEATURES + DAY_FEATURES,
                                  {"maxDepth": max_depth, "minInstancesPerNode": 10})
         elig = clf.score(model, test.where(F.col("is_cancel_during_trial") == 0)).select(
@@ -410,7 +443,7 @@ def cancel_rule_plus_model(spark: SparkSession, data_dir: str, max_depth: int =
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy and AUC of every classifier family on the same hold-out users."""
     from trialscope.models.neighbors import knn_votes
-    wide, _, cols, watch, _ = model_inputs(spark, data_dir)
+    wide, features, cols, watch, _ = model_inputs(spark, data_dir)
     # The tree learns from all its training users, but is compared on the shared hold-out.
     trees = tree_inputs(spark, data_dir)
     shared = wide.where(F.col("split") == "test").select("user_uid")
@@ -418,14 +451,13 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         trees.where(F.col("split") == "test").join(shared, "user_uid", "left_semi"))
     specs = {
         "forest": ("forest", cols, FOREST, True, wide),
-        "boosted": ("boosted", cols, {}, False, wide),
         "logistic": ("logistic", watch, {}, False, wide),
         "tree": ("tree", ENGAGEMENT_FEATURES + DAY_FEATURES,
                  {"maxDepth": 5, "minInstancesPerNode": 10}, False, trees),
         "gaussian_nb": ("gaussian_nb", watch, {}, False, wide),
         "mlp": ("mlp", cols, {}, False, wide),
     }
-    scored = []
+    scored = [boosted_scores(wide, features, BoostParams(20, 4, 0.2, 0.1)).withColumn("model", F.lit("boosted"))]
     for name, (kind, use, params, weighted, data) in specs.items():
         part = per_segment(data, lambda seg, tr, te: clf.fit_and_score(
             kind, tr, te, use, params, weighted))
@@ -452,5 +484,5 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact five-nearest-neighbour vote on the twelve watch measures, per segment."""
     from trialscope.models.neighbors import knn_votes
-    wide, _, _, watch, _ = model_inputs(spark, data_dir)
-    return knn_votes(wide, watch, k)
+    wide, features = watch_inputs(spark, data_dir)
+    return knn_votes(wide, list(features.values()), k)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.columns import strip_tags
 from trialscope.models.topics import dominant_topic, nmf, top_terms
-from trialscope.operators.text import DEFAULT_STOP_WORDS, sentiment, tfidf
+from trialscope.operators.text import DEFAULT_STOP_WORDS, english_stop_words, sentiment, tfidf
 from trialscope.plans.common import cohort, table
 from trialscope.session import new_run_dir
 
@@ -72,7 +72,12 @@ SELECT class_id, term, r / sqrt(sum(r * r) OVER (PARTITION BY class_id)) AS weig
 
 
 def class_topics(classes: DataFrame, k: int, max_iter: int, stop_words) -> tuple[DataFrame, DataFrame]:
-    """(class_id, topic, topic_weight) of each class with terms, and the topics' term weights."""
+    """(class_id, topic, topic_weight) of each class with terms, and the topics' term weights.
+
+    English stop words are left out, unless others are given.
+    """
+    if stop_words is None:
+        stop_words = english_stop_words()
     weights = tfidf(classes, "class_id", "description", stop_words)
     w, h, _ = nmf(weights.select(F.col("class_id").alias("doc"), "term",
                                  F.col("weight").alias("x")), k=k, max_iter=max_iter)
@@ -81,7 +86,7 @@ def class_topics(classes: DataFrame, k: int, max_iter: int, stop_words) -> tuple
 
 
 def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
-                          stop_words=DEFAULT_STOP_WORDS) -> DataFrame:
+                          stop_words: list[str] | None = None) -> DataFrame:
     """Topics of class descriptions: TF-IDF, a k-topic non-negative factorisation, the ten
     heaviest terms of each topic, and each class's dominant topic with its top-teacher
     flag and creation year."""
@@ -98,7 +103,7 @@ def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_i
 
 
 def class_topic_flags(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
-                      stop_words=DEFAULT_STOP_WORDS) -> DataFrame:
+                      stop_words: list[str] | None = None) -> DataFrame:
     """Topic features of each class for later models: one flag per topic, set for the class's
     dominant one. Classes without terms have no flag set. Topics and flags are both kept as
     tables in the run's folder."""
