@@ -59,6 +59,14 @@ def test_token_counts_of_odd_texts(spark, documents):
     assert got[:4] == [0, 0, 1, 2] and 0 < got[4] < 5000
 
 
+def test_each_vocabulary_gives_its_own_counts(spark, documents):
+    single = [bytes([b]) for b in range(256)]
+    docs = documents([(0, "the theme", "s"), (0, "the theme", "s")]).withColumn("n_tokens", F.lit("old"))
+    for words, want in (([b" the", b"me"], 3), ([b" t", b"he"], 6), ([b" the", b" theme"], 2)):
+        assert [r.n_tokens for r in with_token_counts(docs, single + words).collect()] == [want] * 2
+    assert with_token_counts(docs.limit(0), single).count() == 0
+
+
 # Invented documents; the insults only serve to label them.
 def _labelled(n):
     rng = random.Random(7)

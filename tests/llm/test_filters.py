@@ -33,6 +33,20 @@ def test_pseudonyms_keep_format_and_link_values(spark):
     assert [got[i].n_private for i in range(8)] == [2, 1, 2, 1, 2, 0, 0, 1]
 
 
+def test_pseudonyms_link_values_however_they_are_written(spark):
+    # All values are invented.
+    texts = ["+1 (017) 555-7713", "+10175557713", "+1 017 555 7713", "+1-017-555-7713", "+4917055577131", "+49 170 55577131",
+             "Ann.B7@mail.example.com", "ann.b7@mail.example.com", "at 1700000000000 and 1700000000003", "order 4111111111111112"]
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, n_private string")
+    got = [r.text for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    digits = [re.sub(r"\D", "", t) for t in got]
+    assert len(set(digits[:4])) == 1 and digits[0][0] == "1" and digits[0] != "10175557713"
+    assert digits[4] == digits[5] != "4917055577131" and digits[4].startswith("49")
+    assert got[6].lower() == got[7] != texts[7] and re.fullmatch(r"[A-Z][a-z]{2}\.[A-Z]\d@mail\.example\.com", got[6])
+    assert got[8:] == texts[8:]
+    assert pseudonymise(docs.limit(0), "key").count() == 0
+
+
 def test_number_permutation_is_one_to_one(spark):
     numbers = spark.range(27 * 31).select(permute_number(F.col("id"), 27, 31, "key", "test").alias("p"))
     assert sorted(r.p for r in numbers.collect()) == list(range(27 * 31))

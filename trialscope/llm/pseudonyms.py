@@ -8,16 +8,19 @@ Separators stay where they are.
 ========= ==================================================================
 kind      what is permuted
 ========= ==================================================================
-email     letters and digits of the part before the @, class by class
+email     letters and digits of the part before the @, class by class; letters
+          keep their case, which makes no other address
 ipv4      the address as a 32-bit number, if every part is 0 to 255
 date      the day within the years 1800 to 2199, if the calendar has it
 phone     the digits after the country code
-number    13 to 19 digits; the last stays as far off its Luhn check digit as
-          before, so valid card numbers turn into valid card numbers
+number    card numbers: 13 to 19 digits that start with 2 to 6 and end with
+          their Luhn check digit; so do their pseudonyms
 ========= ==================================================================
 
-Values that fail their check, such as 31 February or a fifth part over 255, stay.
-A null text stays null. The work on a text grows with its length.
+Values that fail their check, such as 31 February, a part over 255, a time stamp or an
+order number, stay. A null text stays null, an empty one empty; an empty table stays empty,
+and repeated rows are changed alike. Columns named like those written are replaced, but for
+``_pieces`` and ``_changed``, which are used inside. The work on a text grows with its length.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 #: Characters that mark matches while a text is cut up; those of the text itself are escaped.
 MARK, ESCAPE = "\u0001", "\u0002"
+#: Country calling codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IPV4 = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
@@ -117,8 +122,10 @@ def kind_of(value: Column) -> Column:
 
 
 def _email(value: Column, key: str) -> Column:
-    return F.concat(permute_characters(F.substring_index(value, "@", 1), key, "email"), F.lit("@"),
-                    F.substring_index(value, "@", -1))
+    name = F.substring_index(value, "@", 1)
+    changed = permute_characters(F.lower(name), key, "email")
+    cased = F.zip_with(F.split(changed, ""), F.split(name, ""), lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
+    return F.concat(F.array_join(cased, ""), F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -146,7 +153,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    code = F.regexp_extract(value, COUNTRY_CODE, 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, refill(rest, permute_characters(F.regexp_replace(rest, r"\D", ""), key, "phone")))
 
@@ -154,10 +161,12 @@ def _phone(value: Column, key: str) -> Column:
 def _number(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    off = (F.substring(digits, -1, 1).cast("int") - luhn_digit(payload) + 10) % 10
+    first, middle = F.substring(payload, 1, 1), F.substring(payload, F.lit(2), F.length(payload))
     def whole(new: Column) -> Column:
-        return F.concat(new, ((luhn_digit(new) + off) % 10).cast("string"))
-    return refill(value, F.transform(F.array(permute_characters(payload, key, "number")), whole)[0])
+        return F.concat(new, luhn_digit(new).cast("string"))
+    changed = F.transform(F.array(F.concat(first, permute_characters(middle, key, "number"))), whole)[0]
+    valid = first.between("2", "6") & (F.substring(digits, -1, 1).cast("int") == luhn_digit(payload))
+    return F.when(valid, refill(value, changed)).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:

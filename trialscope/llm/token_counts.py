@@ -7,7 +7,9 @@ any, and every byte is looked at once.
 
 The vocabulary is a rank file: a token in base64 and its rank on each line. Words are split
 at white space and start with a space, as the tokens that begin words do. A byte that no
-token covers counts as a token of its own. Null and empty texts have none.
+token covers counts as a token of its own. Null and empty texts have none. Every row of the
+table is kept, repeated ones too, and an empty table stays empty; a column with the name of the
+counts is replaced.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import deque
+from hashlib import sha256
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +83,11 @@ def with_token_counts(docs: DataFrame, vocabulary: list[bytes], text_col: str =
                       name: str = "n_tokens") -> DataFrame:
     """Adds the number of tokens of each whole text. The vocabulary is sent to each executor once."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    name_of_all = sha256(b"\n".join(map(base64.b64encode, vocabulary))).digest()
 
     @F.pandas_udf("long")
     def counts(texts: pd.Series) -> pd.Series:
-        matcher, known = _matcher(shared)
+        matcher, known = _matcher(name_of_all, shared)
 
         def tokens(text: str | None) -> int:
             total = 0
@@ -101,12 +105,14 @@ def with_token_counts(docs: DataFrame, vocabulary: list[bytes], text_col: str =
     return docs.withColumn(name, counts(F.col(text_col)))
 
 
-_matchers: dict[int, tuple[LongestMatch, dict[bytes, int]]] = {}
+_matchers: dict[bytes, tuple[LongestMatch, dict[bytes, int]]] = {}
 
 
-def _matcher(shared) -> tuple[LongestMatch, dict[bytes, int]]:
-    """The automaton and the words counted so far, built once for each Python worker."""
-    key = hash(tuple(shared.value[:100])) ^ len(shared.value)
+def _matcher(key: bytes, shared) -> tuple[LongestMatch, dict[bytes, int]]:
+    """The automaton and the words counted so far, built once for each Python worker.
+
+    ``key`` is a hash of the whole vocabulary, as a worker may see several.
+    """
     if key not in _matchers:
         _matchers.clear()
         _matchers[key] = LongestMatch(shared.value), {}
