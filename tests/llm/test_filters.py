@@ -66,6 +66,15 @@ def test_leaks_survive_replaced_words(spark, documents):
     assert find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark, documents):
+    items = {20: "one two three four five", 21: "Six, seven; eight nine ten eleven!", 22: "one two three four", 23: "eight nine ten eleven twelve"}
+    rows = [(1, "zero one two three four five six seven eight nine ten eleven", "s"), (2, "ONE two - three four FIVE. " * 2, "s"),
+            (3, "one two three four x five", "s"), (4, None, "s"), (5, "five", "s")]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.n_hits, r.overlap) for r in find_leaks(documents(rows), benchmark).collect()}
+    assert got == {(1, 20, 1, 1.0), (1, 21, 1, 1.0), (2, 20, 2, 1.0)}
+
+
 def _best_stretch(text, item):
     """The largest share of agreeing words, by comparing all places of both texts."""
     best = 0
@@ -118,6 +127,13 @@ def test_pages_of_mostly_boilerplate_are_cut(documents):
     assert got == {i: (f"page {i}", 2) for i in range(4)} | {i: (t, 0) for i, t, _ in rows[4:8]} | {20: ("", 1)}
 
 
+def test_boilerplate_without_spaces_is_cut(documents):
+    notice, short = "このサイトの利用規約をお読みください。", "次の頁へ"
+    rows = [(i, f"第{i}頁には自分の文章があります、他とは違う文章です{i}\n{notice}\n{short}", f"s{i}") for i in range(4)]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_widespread_lines(documents(rows)).collect()}
+    assert got == {i: (text.replace(f"\n{notice}", ""), 1) for i, text, _ in rows}
+
+
 def test_urls(spark):
     rules = [Rule("com", "/", "allow"), Rule("bad.com", "/x/", "block"), Rule("net", "/", "block")]
     urls = [f"https://good{i}.com/news/{i}" for i in range(40)] + [f"http://casino{i}.net/win-{i}" for i in range(40)]

@@ -6,7 +6,7 @@ whose estimate is near the threshold are counted exactly, and lines on enough si
 out of every document.
 
 Lines are compared without white space at their ends and regardless of case. Lines of few
-words repeat by chance and are kept. The lines of a page that was copied to many sites are
+words repeat by chance and are kept; in scripts without spaces, two characters count as a word. The lines of a page that was copied to many sites are
 as widespread as boilerplate. So a document stays whole if most of its text would go and it is a
 near copy of another whole document: near-duplicate removal then finds the same group and keeps
 one of it. Null texts stay null. A null site is no site.
@@ -22,6 +22,8 @@ from trialscope.session import cut_lineage
 
 #: 2 ** 10 registers: a standard error of 3.3%.
 SKETCH_BITS, STANDARD_ERROR = 10, 0.033
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def line_key(line: Column) -> Column:
@@ -31,7 +33,8 @@ def line_key(line: Column) -> Column:
 def _long_lines(docs: DataFrame, text_col: str, min_words: int, *keep: Column) -> DataFrame:
     """One row per line of at least ``min_words`` words."""
     lines = docs.select(*keep, F.explode(F.split(F.col(text_col), "\n")).alias("_line"))
-    enough = F.col("_line").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S")
+    enough = F.col("_line").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S") | F.col("_line").rlike(
+        rf"(?:{UNSPACED}[^{UNSPACED[1:]}*){{{2 * min_words}}}")
     return lines.where(enough).withColumn("_key", line_key(F.col("_line")))
 
 

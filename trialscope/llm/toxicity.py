@@ -27,7 +27,7 @@ from trialscope.session import cut_lineage
 
 #: Labelled documents used for learning, at most; they are taken by hash of the id.
 MOST_LABELLED = 20_000
-#: Entries of the learned lexicon, at most, and how often toxic documents must have one.
+#: Entries of the learned lexicon, at most unless told otherwise, and how often toxic documents must have one.
 MOST_ENTRIES, LEAST_SEEN = 5_000, 5
 #: Common insults.
 INSULTS = ("bastard bitch clown coward creep crap cretin damn disgusting dumb failure fool freak garbage "
@@ -97,7 +97,7 @@ class Measure:
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], text_col: str, name: str) -> DataFrame:
-    """Adds the features as a vector. The lexicon has at most ``MOST_ENTRIES`` entries."""
+    """Adds the features as a vector. Every executor holds the lexicon; ``fit_toxicity`` bounds it."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("array<double>")
@@ -108,8 +108,8 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], text_col: str, nam
     return docs.withColumn(name, array_to_vector(features(F.col(text_col))))
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Entries with the log ratio of how often toxic and other documents have them."""
+def learn_lexicon(labelled: DataFrame, most: int) -> dict[str, float]:
+    """The ``most`` telling entries with the log ratio of how often toxic and other documents have them."""
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
         return pd.Series([[w.decode(errors="replace") for w in set(words_of(t))] for t in texts])
@@ -125,7 +125,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= LEAST_SEEN)
     ratio = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("other") + 0.5) / (totals[1] + 1))
     best = counts.select("entry", ratio.alias("ratio")).where("ratio > 2").orderBy(F.desc("ratio"), "entry")
-    return {row.entry: row.ratio for row in best.limit(MOST_ENTRIES).collect()}
+    return {row.entry: row.ratio for row in best.limit(most).collect()}
 
 
 @dataclass
@@ -153,8 +153,11 @@ def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", most: int = MOST_LABELLED) -> ToxicityModel:
-    """Learns from at most ``most`` of the labelled documents; null labels are ignored."""
+                 label_col: str = "toxic", most: int = MOST_LABELLED, most_entries: int = MOST_ENTRIES) -> ToxicityModel:
+    """Learns from at most ``most`` of the labelled documents; null labels are ignored.
+
+    Of the words and word beginnings that mark toxic documents, the ``most_entries`` most telling ones are kept.
+    """
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label")).orderBy(
         F.xxhash64("_id"), "_id", "label").limit(most)
@@ -167,7 +170,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     # A quarter of the documents teaches the lexicon, a half the trees, a quarter the calibration:
     # words seldom seen look stronger in the documents that put them into the lexicon.
     part = F.pmod(F.xxhash64("_id", F.lit("part")), F.lit(4))
-    lexicon = learn_lexicon(labelled.where(part == 0))
+    lexicon = learn_lexicon(labelled.where(part == 0), most_entries)
     rows = with_features(labelled.where(part > 0), lexicon, "text", "_features").select(
         "_id", "label", "_features", (part == 1).alias("held"))
     rows = cut_lineage(rows.repartition(8, "_id").sortWithinPartitions("_id", "label"))
