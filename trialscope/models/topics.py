@@ -1,18 +1,19 @@
 """Non-negative matrix factorisation of a sparse (document, term, weight) table.
 
-X ~ W H with W (documents x k) and H (k x terms), both non-negative, fitted by
-Lee and Seung's multiplicative updates for the squared error. W lives with the
-documents and H with the terms, as DataFrames of k-vectors; each update is a
-join of X with one factor and a vector sum per key (MLlib's Summarizer), and
-the only values on the driver are the two k x k Gram matrices per round. The
+X ~ W H with W (documents x k) and H (k x terms), both non-negative, fitted to the least squared
+error. W lives with the documents and H with the terms, as DataFrames of k-vectors. A round joins
+X with one factor, sums vectors per key and then sets one component of
+the other factor after another to its best value, so the error never rises; rounds end when it
+hardly falls any more. Only the two k x k Gram matrices and the error reach the driver. The
 factors are checkpointed every round, so each round's plan stays short.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,54 +29,57 @@ def _init(keys: DataFrame, key: str, k: int, scale: float) -> DataFrame:
     return keys.select(key, F.array(*vals).alias("f"))
 
 
-def _gram(factor: DataFrame, k: int) -> np.ndarray:
-    aggs = [F.sum(F.col("f")[i] * F.col("f")[j]).alias(f"g{i}_{j}")
-            for i in range(k) for j in range(i, k)]
-    r = factor.agg(*aggs).collect()[0]
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = r[f"g{i}_{j}"] or 0.0
-    return g
+def _sums(factor: DataFrame, k: int) -> tuple[np.ndarray, float]:
+    """The k x k Gram matrix of a factor, and the sum of its products with its projections ``n``.
 
+    Each task sends its k x k part; they are added in the order of the partitions.
+    """
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gram, cross = np.zeros((k, k)), 0.0
+        for rows in batches:
+            if len(rows):
+                f = np.stack(rows["f"].to_numpy())
+                gram += f.T @ f
+                cross += float((f * np.stack(rows["n"].to_numpy())).sum())
+        yield pd.DataFrame({"gram": [gram.ravel()], "cross": [cross]})
 
-def _times(vec: Column, mat: np.ndarray) -> Column:
-    """Row vector times a literal k x k matrix."""
-    k = mat.shape[0]
-    return F.array(*[sum((vec[s] * F.lit(float(mat[s, t])) for s in range(k)), F.lit(0.0))
-                     for t in range(k)])
+    parts = factor.select("f", "n").mapInPandas(part, "gram array<double>, cross double").collect()
+    return sum((np.array(p.gram).reshape(k, k) for p in parts), np.zeros((k, k))), sum(p.cross for p in parts)
 
 
 def _update(factor: DataFrame, key: str, numer: DataFrame, gram: np.ndarray) -> DataFrame:
-    """factor <- factor * numer / (factor @ gram), elementwise; keys without numerator
-    rows go to 0."""
-    joined = factor.join(numer, key, "left")
-    denom = _times(F.col("f"), gram)
-    num = F.coalesce(F.col("n"), F.array_repeat(F.lit(0.0), gram.shape[0]))
-    new = F.zip_with(F.zip_with(F.col("f"), num, lambda a, b: a * b), denom,
-                     lambda a, b: a / (b + F.lit(EPS)))
-    return joined.select(key, new.alias("f"))
-
-
-def _project(x: DataFrame, factor: DataFrame, join_key: str, group_key: str) -> DataFrame:
+    """(key, f, n): each component of ``f`` in turn at its best value for the others, given
+    the projections ``n``; keys without projections go to 0."""
+    @F.pandas_udf("array<double>")
+    def best(old: pd.Series, projected: pd.Series) -> pd.Series:
+        if not len(old):
+            return pd.Series([], dtype=object)
+        f, n = np.stack(old.to_numpy()), np.stack(projected.to_numpy())
+        for t in np.flatnonzero(np.diag(gram) > EPS):
+            f[:, t] = np.maximum(f[:, t] + (n[:, t] - (f * gram[:, t]).sum(axis=1)) / gram[t, t], 0)
+        return pd.Series(list(f), dtype=object)
+
+    joined = factor.select(key, "f").join(numer, key, "left").withColumn(
+        "n", F.coalesce("n", F.array_repeat(F.lit(0.0), gram.shape[0])))
+    return joined.select(key, best("f", "n").alias("f"), "n")
+
+
+def _project(x: DataFrame, factor: DataFrame, join_key: str, group_key: str, k: int) -> DataFrame:
     """Sum over the join key of x times the factor vector, per group key."""
-    rows = x.join(factor.withColumnRenamed("f", "_f"), join_key).select(
-        group_key, array_to_vector(F.transform("_f", lambda v: v * F.col("x"))).alias("_v"))
-    return rows.groupBy(group_key).agg(Summarizer.sum(F.col("_v")).alias("_s")).select(
-        group_key, vector_to_array("_s").alias("n"))
+    rows = x.join(factor.select(join_key, F.col("f").alias("_f")), join_key)
+    sums = rows.groupBy(group_key).agg(*[F.sum(F.col("_f")[t] * F.col("x")).alias(f"_{t}") for t in range(k)])
+    return sums.select(group_key, F.array(*[f"_{t}" for t in range(k)]).alias("n"))
 
 
-def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 1,
-        doc: str = "doc", term: str = "term", track_cost: bool = False):
+def nmf(x: DataFrame, k: int = 20, tolerance: float = 2e-3, max_iter: int = 200, doc: str = "doc", term: str = "term"):
     """Fits W (doc, f) and H (term, f); ``x`` has columns doc, term, x (non-negative).
 
-    Returns (W, H, costs); costs holds the squared error after each round when
-    ``track_cost`` is set.
+    Ends when a round lowers the squared error by less than ``tolerance`` of it, or after
+    ``max_iter`` rounds. Returns (W, H, costs); costs holds the squared error after each round.
     """
     x = cut_lineage(x.select(F.col(doc).alias("doc"), F.col(term).alias("term"),
                              F.col("x").cast("double").alias("x")))
-    stats = x.agg(F.count(F.lit(1)).alias("nnz"), F.sum("x").alias("s"),
-                  F.sum(F.col("x") * F.col("x")).alias("ss"),
+    stats = x.agg(F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss"),
                   F.count_distinct("doc").alias("nd"), F.count_distinct("term").alias("nt")
                   ).collect()[0]
     mean = (stats["s"] or 0.0) / max(stats["nd"] * stats["nt"], 1)
@@ -84,26 +88,17 @@ def nmf(x: DataFrame, k: int = 20, max_iter: int = 30, checkpoint_every: int = 1
     w = cut_lineage(x.select("doc").distinct().withColumn("f", F.array_repeat(F.lit(scale), k)))
     h = cut_lineage(_init(x.select("term").distinct(), "term", k, scale))
     costs = []
-    for step in range(1, max_iter + 1):
-        old_h, old_w = h, w
-        h = _update(h, "term", _project(x, w, "doc", "term"), _gram(w, k))
-        h = cut_lineage(h) if step % checkpoint_every == 0 else h.persist()
-        w = _update(w, "doc", _project(x, h, "term", "doc"), _gram(h, k))
-        w = cut_lineage(w) if step % checkpoint_every == 0 else w.persist()
-        old_h.unpersist()
-        old_w.unpersist()
-        if track_cost:
-            costs.append(squared_error(x, w, h, k, stats["ss"] or 0.0))
-    return w.withColumnRenamed("doc", doc), h.withColumnRenamed("term", term), costs
-
-
-def squared_error(x: DataFrame, w: DataFrame, h: DataFrame, k: int, xx: float) -> float:
-    """||X - WH||^2 = ||X||^2 - 2 sum x (WH) + trace((W'W)(HH'))."""
-    cross = (x.join(w, "doc").withColumnRenamed("f", "_w").join(h, "term")
-             .select((F.col("x") * F.aggregate(F.zip_with("_w", "f", lambda a, b: a * b),
-                                               F.lit(0.0), lambda acc, v: acc + v)).alias("c"))
-             .agg(F.sum("c")).collect()[0][0] or 0.0)
-    return float(xx - 2 * cross + np.trace(_gram(w, k) @ _gram(h, k)))
+    gram_h, _ = _sums(h.withColumn("n", F.col("f")), k)
+    for _ in range(max_iter):
+        w = cut_lineage(_update(w, "doc", _project(x, h, "term", "doc", k), gram_h))
+        gram_w, _ = _sums(w, k)
+        h = cut_lineage(_update(h, "term", _project(x, w, "doc", "term", k), gram_w))
+        gram_h, cross = _sums(h, k)
+        # ||X - WH||^2 = ||X||^2 - 2 sum (W'X) H + trace((W'W)(HH')); H comes with its projections W'X.
+        costs.append(max(float((stats["ss"] or 0.0) - 2 * cross + np.trace(gram_w @ gram_h)), 0.0))
+        if len(costs) > 1 and costs[-2] - costs[-1] <= tolerance * costs[-2]:
+            break
+    return w.select(F.col("doc").alias(doc), "f"), h.select(F.col("term").alias(term), "f"), costs
 
 
 def top_terms(h: DataFrame, n: int = 10, term: str = "term") -> DataFrame:

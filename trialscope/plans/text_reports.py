@@ -85,7 +85,7 @@ def class_topics(classes: DataFrame, k: int, max_iter: int, stop_words) -> tuple
                     F.array_max("f").alias("topic_weight")), h
 
 
-def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
+def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 100,
                           stop_words: list[str] | None = None) -> DataFrame:
     """Topics of class descriptions: TF-IDF, a k-topic non-negative factorisation, the ten
     heaviest terms of each topic, and each class's dominant topic with its top-teacher
@@ -102,7 +102,7 @@ def class_topic_discovery(spark: SparkSession, data_dir: str, k: int = 20, max_i
                     "created_year"))
 
 
-def class_topic_flags(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 15,
+def class_topic_flags(spark: SparkSession, data_dir: str, k: int = 20, max_iter: int = 100,
                       stop_words: list[str] | None = None) -> DataFrame:
     """Topic features of each class for later models: one flag per topic, set for the class's
     dominant one. Classes without terms have no flag set. Topics and flags are both kept as
