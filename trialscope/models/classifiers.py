@@ -32,11 +32,6 @@ DEFAULTS = {
 }
 
 
-def _vector(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=[f"{c}" for c in cols], outputCol=out,
-                           handleInvalid="keep").transform(df)
-
-
 def scaled_columns(train: DataFrame, test: DataFrame, cols: list[str], method: str):
     """Scales ``cols`` of both frames with statistics of the training rows (constant
     columns give 0): z-scores with the population std, or min-max to [0, 1]."""

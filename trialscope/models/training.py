@@ -7,7 +7,6 @@ driver only loops over segments and parameter candidates.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,10 +27,6 @@ def with_class_weights(train: DataFrame, by: list[str], label: str = "success",
     return train.join(F.broadcast(w), [*by, label], "left")
 
 
-def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(df)
-
-
 def prob_one(col: str = "probability"):
     """P(class 1) from an MLlib probability vector; 0 when the model saw only class 0."""
     return F.coalesce(F.get(vector_to_array(F.col(col)), F.lit(1)), F.lit(0.0))

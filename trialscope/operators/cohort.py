@@ -97,32 +97,3 @@ def drop_contradictory(df: DataFrame, label: str = "success",
                        cancelled: str = "is_cancel_during_trial") -> DataFrame:
     """Removes users marked both converted and cancelled during the trial."""
     return df.where(~((F.col(label) == 1) & (F.col(cancelled) == 1)))
-
-
-def segment_rows(df: DataFrame, rules: dict) -> DataFrame:
-    """Adds a ``group`` column from ordered (name -> condition) rules; unmatched rows get null."""
-    expr = None
-    for name, cond in rules.items():
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return df.withColumn("group", expr)
-
-
-def finalize_features(df: DataFrame, drop=(), keep=("user_uid",)) -> DataFrame:
-    """Model-ready columns: listed columns dropped, booleans as 0/1, null numbers as 0."""
-    kinds = dict(df.dtypes)
-    exprs = []
-    for c in df.columns:
-        if c in drop:
-            continue
-        col = F.col(f"`{c}`")
-        if c in keep:
-            exprs.append(col)
-        elif kinds[c] == "boolean":
-            exprs.append(F.coalesce(col.cast("int"), F.lit(0)).alias(c))
-        elif kinds[c] in ("double", "float"):
-            exprs.append(F.coalesce(col, F.lit(0.0)).alias(c))
-        elif kinds[c] in ("int", "bigint", "smallint", "tinyint"):
-            exprs.append(F.coalesce(col, F.lit(0)).alias(c))
-        else:
-            exprs.append(col)
-    return df.select(*exprs)

@@ -44,23 +44,6 @@ def one_hot_long(df: DataFrame, key: str, col: str, vocab: list) -> DataFrame:
         for v in vocab])).alias("_o")).select(key, "_o.value", "_o.flag")
 
 
-def one_hot(df: DataFrame, col: str, vocab: list, prefix: str | None = None,
-            drop: str | None = None) -> DataFrame:
-    """One 0/1 column per vocabulary value (``prefix=value`` names, sanitised).
-
-    ``drop='first'`` drops the first level; any other non-null ``drop`` drops that
-    named baseline value.
-    """
-    values = list(vocab)
-    if drop == "first":
-        values = values[1:]
-    elif drop is not None:
-        values = [v for v in values if v != drop]
-    pre = col if prefix is None else prefix
-    return df.select("*", *[F.when(F.col(col) == F.lit(v), F.lit(1)).otherwise(F.lit(0))
-                            .alias(sanitize(f"{pre}={v}")) for v in values])
-
-
 def group_flags(df: DataFrame, key: str, col: str, groups: list, name: str,
                 other: str | None = None) -> DataFrame:
     """(key, flag_name, flag) rows: one flag per listed value and a rest flag that also
@@ -160,13 +143,3 @@ def scale(df: DataFrame, cols: list[str], method: str = "standard",
 def clean_text(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Removes every markup tag from ``col``; nothing else changes."""
     return df.withColumn(out or col, strip_tags(col))
-
-
-def date_features(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Parses each column as a timestamp (invalid gives null) and adds its date and year."""
-    out = df
-    for c in cols:
-        ts = F.try_to_timestamp(F.col(c).cast("string")).cast("timestamp_ntz")
-        out = (out.withColumn(c, ts).withColumn(f"{c}_date", F.to_date(c))
-               .withColumn(f"{c}_year", F.year(c)))
-    return out

@@ -17,14 +17,6 @@ from trialscope.operators.ranking import exact_quantiles
 from trialscope.session import cut_lineage
 
 
-def conversion_rate(df: DataFrame, by: list[str], label: str = "success") -> DataFrame:
-    """Users, conversions and rate per group of ``by`` (null groups kept as they are)."""
-    return (df.groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("users"),
-                 F.sum(F.col(label)).cast("long").alias("conversions"))
-            .withColumn("rate", safe_ratio("conversions", "users")))
-
-
 def conversion_by_dimensions(df: DataFrame, dims: dict, label: str = "success") -> DataFrame:
     """Users, conversions, rate and dense rank of rate per dimension and group.
 

@@ -72,8 +72,3 @@ def oversample(df: DataFrame, by: list[str], label: str = "success", key: str =
         F.lit(0))
     copies = F.when(minority, base + extra).otherwise(F.lit(1)).cast("long")
     return pos.withColumn("copies", copies).drop("_n", "_big", "_small", "_k", "_h", "_pos")
-
-
-def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """One row per copy: rows repeated ``copies`` times."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies)))).drop("_copy")

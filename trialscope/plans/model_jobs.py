@@ -16,7 +16,7 @@ from trialscope.models.feature_table import align, bin_edges, build_feature_tabl
 from trialscope.models.store import append_metrics, load_segment_model, save_segment_model
 from trialscope.operators import evaluation as ev
 from trialscope.operators import features as fe
-from trialscope.operators.cohort import SEGMENTS
+from trialscope.operators.cohort import SEGMENTS, drop_contradictory
 from trialscope.operators.sampling import stratified_folds, train_test_split
 from trialscope.functions.columns import md5_prefix
 from trialscope.plans.common import cohort, table
@@ -419,8 +419,7 @@ def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None
 def cancel_rule_plus_model(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
     """Cancelled users get 0; the others get their segment's decision tree, trained on users
     who did not cancel; every group is scored on the same hold-out users."""
-    rows = tree_inputs(spark, data_dir).where(
-        ~((F.col("success") == 1) & (F.col("is_cancel_during_trial") == 1)))
+    rows = drop_contradictory(tree_inputs(spark, data_dir))
     names = {"week": "weekly", "month": "monthly"}
     out = None
     for seg in SEGMENT_NAMES:
