@@ -7,6 +7,7 @@ CASES = [
     (vr.class_conversion_lift, vr.CLASS_CONVERSION_LIFT_SQL),
     (vr.surrogate_goal_report, vr.SURROGATE_GOAL_REPORT_SQL),
     (vr.weekly_cohort_retention, vr.WEEKLY_COHORT_RETENTION_SQL),
+    (vr.conversion_label_audit, vr.CONVERSION_LABEL_AUDIT_SQL),
 ]
 
 

@@ -15,14 +15,18 @@ GOAL_LESSONS, GOAL_LESSON_DAYS = 3, 3
 GOAL_SECONDS, GOAL_WATCH_DAYS = 3600, 30
 
 
-def class_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Viewers, conversion rate and lift of every class watched during a trial."""
-    trials = cohort(spark, data_dir).select("user_uid", "success", "create_time", "trial_end")
-    views = table(spark, data_dir, "video_views").where("sum > 0 and class_id is not null").select(
-        "uid", "class_id", "view_date")
+def watched_classes(trials: DataFrame, views: DataFrame, *keep: str) -> DataFrame:
+    """(user_uid, class_id) and the trial columns in ``keep``: each class a user watched during the trial, once."""
+    counted = views.where("sum > 0 and class_id is not null").select("uid", "class_id", "view_date")
     during = (F.col("uid") == F.col("user_uid")) & (F.col("view_date") >= F.col("create_time")) & (
         F.col("view_date") < F.col("trial_end"))
-    watched = cut_lineage(views.join(trials, during).select("user_uid", "success", "class_id").distinct())
+    return counted.join(trials.select("user_uid", "create_time", "trial_end", *keep), during).select(
+        "user_uid", *keep, "class_id").distinct()
+
+
+def class_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, conversion rate and lift of every class watched during a trial."""
+    watched = cut_lineage(watched_classes(cohort(spark, data_dir), table(spark, data_dir, "video_views"), "success"))
     base = watched.select("user_uid", "success").distinct().agg(F.avg("success")).first()[0]
     per_class = watched.groupBy("class_id").agg(F.count(F.lit(1)).alias("viewers"), F.sum("success").alias("conversions"))
     rate = F.col("conversions") / F.col("viewers")
@@ -126,3 +130,38 @@ FROM grid g JOIN converters c ON c.week = g.week LEFT JOIN payments p ON p.start
   AND p.charge_time <= c.paid + g.n * INTERVAL 168 HOUR AND p.paid_until > c.paid + g.n * INTERVAL 168 HOUR
   AND (p.refund_time IS NULL OR p.refund_time > c.paid + g.n * INTERVAL 168 HOUR)
 GROUP BY g.week, g.n, g.converters"""
+
+
+def conversion_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial users whose conversion label and payment log disagree, with the first thing that is wrong.
+
+    Repeated payment rows change nothing, as only the first successful charge counts.
+    """
+    trials = trial_cohort(table(spark, data_dir, "starts"), extra=["first_payment_time", "is_refunded"])
+    charge = F.struct(F.col("charge_time").isNull(), "charge_time", "payment_id", "refund_time")
+    charges = spark.read.parquet(f"{data_dir}/payments.parquet").where("succeeded").groupBy(
+        F.col("start_id").alias("id")).agg(F.min(charge).alias("_first"))
+    paid, charged = F.col("first_payment_time").isNotNull(), F.col("_first").isNotNull()
+    flagged, logged = F.coalesce("is_refunded", F.lit(False)), F.col("_first.refund_time").isNotNull()
+    issue = (F.when(paid & ~charged, "paid_not_charged").when(~paid & charged, "charged_not_paid")
+             .when(logged & ~flagged, "refund_not_flagged").when(flagged & charged & ~logged, "refund_not_logged")
+             .when(flagged & ~paid & ~charged, "refund_without_payment"))
+    return trials.join(charges, "id", "left").select(
+        "user_uid", "id", issue.alias("issue"), "success", (charged & ~logged).cast("int").alias("log_success")).where(
+        "issue is not null")
+
+
+CONVERSION_LABEL_AUDIT_SQL = f"""WITH {COHORT_SQL},
+firsts AS (
+  SELECT start_id, refund_time FROM payments WHERE succeeded
+  QUALIFY row_number() OVER (PARTITION BY start_id ORDER BY charge_time NULLS LAST, payment_id) = 1),
+facts AS (
+  SELECT c.user_uid, c.id, c.success, s.first_payment_time IS NOT NULL AS paid, coalesce(s.is_refunded, false) AS flagged,
+    f.start_id IS NOT NULL AS charged, f.refund_time IS NOT NULL AS logged
+  FROM cohort c JOIN (SELECT DISTINCT id, first_payment_time, is_refunded FROM starts) s ON s.id = c.id
+  LEFT JOIN firsts f ON f.start_id = c.id),
+issues AS (
+  SELECT *, CASE WHEN paid AND NOT charged THEN 'paid_not_charged' WHEN charged AND NOT paid THEN 'charged_not_paid'
+    WHEN logged AND NOT flagged THEN 'refund_not_flagged' WHEN flagged AND charged AND NOT logged THEN 'refund_not_logged'
+    WHEN flagged AND NOT charged THEN 'refund_without_payment' END AS issue FROM facts)
+SELECT user_uid, id, issue, success, (charged AND NOT logged)::INTEGER AS log_success FROM issues WHERE issue IS NOT NULL"""
