@@ -1,8 +1,8 @@
 """Linear models over any number of 0/1 features, held as sparse vectors.
 
 A user's features are an array of texts such as ``channel=Email``. The vocabulary and one
-weight for each of its entries stay on the Spark driver and go to every executor, about a
-hundred bytes a feature; users never leave the executors.
+weight for each of its entries stay on the Spark driver and go to every executor. They grow
+with the number of different features, not of users, who never leave the executors.
 """
 
 from __future__ import annotations
