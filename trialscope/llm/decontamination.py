@@ -70,11 +70,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     before = F.least(F.lit(2 * reach), F.col("_at"), F.col("_item_at"))
     length = F.least(before + span + 2 * reach, F.size("_words") - F.col("_at") + before,
                      F.size("_item_words") - F.col("_item_at") + before)
-    # The words are cut out here, as generated code, and compared after it: a comparison
-    # within the join would have each position carry a copy of its whole document.
-    sides = hits.select("_doc", "_item", before.alias("_before"),
-                        F.slice("_words", F.col("_at") - before + 1, length).alias("_a"),
-                        F.slice("_item_words", F.col("_item_at") - before + 1, length).alias("_b"))
+    # A hit leaves the join with the two stretches alone. As a plain column the cut would be merged into the
+    # comparison, and each hit would carry a copy of its whole document up to there.
+    stretches = F.array(F.struct(F.slice("_words", F.col("_at") - before + 1, length).alias("_a"),
+                                 F.slice("_item_words", F.col("_item_at") - before + 1, length).alias("_b")))
+    sides = hits.select("_doc", "_item", before.alias("_before"), F.inline(stretches))
     agreeing = F.array_join(F.zip_with("_a", "_b", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
     sides = sides.select("_doc", "_item", "_before", agreeing.alias("_same"))
 
