@@ -147,3 +147,15 @@ def test_urls(spark):
     assert got["http://a.com"].rule is None and (got[None].host, got[None].path) == ("", "")
     assert got["no scheme"].host == "" and len(got) == len(urls)
     assert filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_long_documents_full_of_leaks_fit_in_memory(spark, documents):
+    # Invented words; each document repeats all items, so it has 21,000 hits.
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    items = [words(40) for _ in range(100)]
+    text = " ".join(" ".join(words(160) + item) for item in items)
+    benchmark = spark.createDataFrame([(j, " ".join(item)) for j, item in enumerate(items)], "item_id long, text string")
+    got = find_leaks(documents([(i, text, "s") for i in range(8)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, j) for i in range(8) for j in range(100)}
+    assert all(r.n_hits >= 210 and r.overlap == 1 for r in got)
