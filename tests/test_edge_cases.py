@@ -3,6 +3,7 @@ window bounds, codes, buckets, rolling windows, thresholds, metrics, graph and r
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +136,18 @@ def test_rolling_window_excludes_rows_exactly_five_days_back(spark):
     assert got == {"2023-01-01": 1.0, "2023-01-06": 0.0}
 
 
+def test_rolling_window_of_many_rows_is_summed_once(spark):
+    # Invented signups, one every second; summing each one's range afresh would take 20 billion additions.
+    df = spark.range(200_000).select(F.timestamp_seconds(F.col("id") + 1_672_531_200).cast("timestamp_ntz").alias("t"),
+                                     (F.col("id") % 2).cast("int").alias("success"))
+    began = time.monotonic()
+    got = {str(r["day"]): r["mean_rate"] for r in rolling_rate(df, "t", "success").collect()}
+    assert time.monotonic() - began < 60
+    assert set(got) == {"2023-01-01", "2023-01-02", "2023-01-03"}
+    # Row i, counted from 0, sees (i + 1) // 2 conversions among i + 1 rows.
+    assert got["2023-01-02"] == pytest.approx(sum((i + 1) // 2 / (i + 1) for i in range(86_400, 172_800)) / 86_400)
+
+
 def test_daily_spine_and_platforms_do_not_mix(spark):
     v = spark.createDataFrame([(T(2023, 1, 1), "web", 1), (T(2023, 1, 3), "web", 1),
                                (T(2023, 1, 1), "ios", 0)],

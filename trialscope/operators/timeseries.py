@@ -3,9 +3,8 @@ additive weekly decomposition.
 
 Series are first reduced to one row per day (and group), so windows run over
 days, not over events. The one event-level window, the rolling rate over a
-five-day time range, is computed in date blocks: each block receives its own
-day plus copies of the five days before, so every block is evaluated
-independently and no task ever orders the whole history.
+five-day time range, is the difference of two running totals, so its cost does
+not depend on how many events the range holds.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.columns import DAY_MICROS, micros_between
+from trialscope.operators.ranking import running_totals
+from trialscope.session import cut_lineage
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -63,24 +64,19 @@ def rolling_rate(df: DataFrame, ts: str, label: str, days: int = 5) -> DataFrame
     """Per row, mean and population std of the 0/1 ``label`` over rows with time in
     (t - days, t] (ties all included); then averaged per calendar day.
 
-    Rows are reduced to one row per timestamp first. Each timestamp row is copied
-    into the date blocks of its own day and the ``days`` following days; a
-    range window inside each block then sees exactly the rows it needs.
+    Rows are reduced to one row per timestamp first. Each counts from its own time on and is
+    taken off again ``days`` later, so the running totals at a time are the sums over its range.
     """
-    per_ts = (df.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"),
-                                 F.sum(F.col(label)).cast("double").alias("_s"))
-              .withColumn("_t", micros_between(F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts)))
-              .withColumn("_d", F.to_date(ts)))
-    copies = per_ts.select("*", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_k"))
-    blocks = copies.withColumn("_block", F.date_add("_d", F.col("_k")))
-    span = days * DAY_MICROS - 1
-    w = Window.partitionBy("_block").orderBy("_t").rangeBetween(-span, 0)
-    rolled = blocks.select("_block", "_k", "_n", F.sum("_n").over(w).alias("_wn"),
-                           F.sum("_s").over(w).alias("_ws")).where(F.col("_k") == 0)
-    m = F.col("_ws") / F.col("_wn")
+    per_ts = cut_lineage(df.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label)).cast("long").alias("_s"))
+                         .select(F.to_date(ts).alias("_d"), "_n", "_s",
+                                 micros_between(F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts)).alias("_t")))
+    leaving = per_ts.select(F.lit(None).cast("date").alias("_d"), (-F.col("_n")).alias("_n"), (-F.col("_s")).alias("_s"),
+                            (F.col("_t") + days * DAY_MICROS).alias("_t"))
+    rolled = running_totals(per_ts.unionByName(leaving), [], "_t", ["_n", "_s"]).where(F.col("_d").isNotNull())
+    m = F.col("_s_cum") / F.col("_n_cum")
     rolled = rolled.withColumn("_m", m).withColumn(
         "_sd", F.sqrt(F.greatest(F.col("_m") - F.col("_m") * F.col("_m"), F.lit(0.0))))
-    daily = rolled.groupBy(F.col("_block").alias("day")).agg(
+    daily = rolled.groupBy(F.col("_d").alias("day")).agg(
         (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("mean_rate"),
         (F.sum(F.col("_n") * F.col("_sd")) / F.sum("_n")).alias("mean_std"))
     return daily.select("day", "mean_rate", "mean_std",
