@@ -202,7 +202,7 @@ FROM per"""
 def engagement_profile(c: DataFrame, views: DataFrame, classes: DataFrame) -> DataFrame:
     """Class engagement profile of cohort users with at least one view with a class id."""
     users = c.select(F.col("user_uid").alias("uid"))
-    v = views.join(users, "uid", "left_semi")
+    v = fe.spread_by_user(views).join(users, "uid", "left_semi")
     base = fe.engagement_scores(v)
     prof = fe.class_profile(v, classes)
     out = (c.select("user_uid", "success").join(base, c["user_uid"] == base["uid"], "inner")
