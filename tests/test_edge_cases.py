@@ -148,6 +148,14 @@ def test_rolling_window_of_many_rows_is_summed_once(spark):
     assert got["2023-01-02"] == pytest.approx(sum((i + 1) // 2 / (i + 1) for i in range(86_400, 172_800)) / 86_400)
 
 
+def test_views_are_dealt_to_as_many_tasks_as_they_need(spark):
+    views = spark.range(1_000).select((F.col("id") % 100).alias("uid"), F.col("id").alias("lesson_id"))
+    dealt = fe.spread_by_user(views, most=50)
+    assert dealt.rdd.getNumPartitions() == 20 and dealt.count() == 1_000
+    assert dealt.select("uid", F.spark_partition_id().alias("task")).distinct().count() == 100
+    assert fe.spread_by_user(views, most=500) is views
+
+
 def test_daily_spine_and_platforms_do_not_mix(spark):
     v = spark.createDataFrame([(T(2023, 1, 1), "web", 1), (T(2023, 1, 3), "web", 1),
                                (T(2023, 1, 1), "ios", 0)],
