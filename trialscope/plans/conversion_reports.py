@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.operators.cohort import trial_cohort
+from trialscope.operators.features import spread_by_user
 from trialscope.plans.common import COHORT_SQL, cohort, table
 from trialscope.session import cut_lineage
 
@@ -54,8 +55,8 @@ def surrogate_goal_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.col("view_date") < F.col("create_time") + F.make_dt_interval(F.lit(days))
     counted = (F.col("uid") == F.col("user_uid")) & (F.col("view_date") >= F.col("create_time")) & within(GOAL_WATCH_DAYS)
     # One row per lesson first: repeated views add time but no further lesson.
-    lessons = table(spark, data_dir, "video_views").select("uid", "lesson_id", "view_date", "sum").join(
-        trials, counted).groupBy("user_uid", "lesson_id").agg(
+    views = spread_by_user(table(spark, data_dir, "video_views"))
+    lessons = views.select("uid", "lesson_id", "view_date", "sum").join(trials, counted).groupBy("user_uid", "lesson_id").agg(
         F.sum("sum").alias("seconds"), F.max(F.when((F.col("sum") > 0) & within(GOAL_LESSON_DAYS), 1)).alias("early"))
     usage = lessons.groupBy("user_uid").agg(
         F.sum("seconds").alias("seconds"), F.sum(F.when(F.col("lesson_id").isNotNull(), F.col("early"))).alias("lessons"))
