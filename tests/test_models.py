@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from tables import sf_dir
+from trialscope.models import classifiers as clf
 from trialscope.plans import model_jobs as mj
 
 
@@ -171,6 +173,16 @@ def test_tree_has_few_leaves(spark):
         assert len({r["probability"] for r in rows if r["segment"] == seg}) <= 8
 
 
+def test_forest_stores_node_ids_and_keeps_its_trees(spark):
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.range(400, numPartitions=3).selectExpr(
+        "double(id % 17) as a", "double(id % 23) as b", "int((id % 17) * (id % 23) % 5 > 2) as success"))
+    forest = clf.estimator("forest", {"numTrees": 5, "maxDepth": 6}, 2, None)
+    assert forest.getCacheNodeIds()
+    walked = forest.copy().setCacheNodeIds(False).fit(rows)
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.fit(rows).trees] == [
+        t.toDebugString.split("\n", 1)[1] for t in walked.trees]
+
+
 def test_forest_beats_chance_on_the_month_hold_out(spark):
     d = sf_dir("sf0.1")
     preds = mj.forest_classifier(spark, d, num_trees=50, max_depth=8)
