@@ -1,5 +1,6 @@
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 
@@ -9,6 +10,18 @@ from trialscope.plans import model_jobs as mj
 SMALL_GRID = {"numTrees": [5, 10], "maxDepth": [2, 3]}
 
 
+def test_segments_are_fitted_at_the_same_time(spark):
+    both = Barrier(2, timeout=20)
+    rows = spark.createDataFrame([(1, "week", "train"), (2, "month", "train"), (3, "month", "test")],
+                                 "user_uid long, segment string, split string")
+
+    def fit(segment, train, test):
+        both.wait()
+        return test
+
+    assert [r["user_uid"] for r in mj.per_segment(rows, fit).collect()] == [3]
+
+
 def test_search_and_summary(spark):
     d = sf_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="search-")
