@@ -1,7 +1,7 @@
 """Alerts when trial users reach the watch-time goal, corrected as late views arrive.
 
-The stream keeps a state for each user: the seconds watched at each moment of the trial, up to
-the moment at which the goal was reached. Watching never takes seconds away, so a late view can
+The stream keeps for each user the seconds watched at each moment of the trial, up to the moment
+at which the goal was reached. Watching never takes seconds away, so a late view can
 only bring that moment forward, and what comes after it is not needed again. A user's state thus
 holds at most one goal's worth of views, however much they watch later.
 
@@ -27,45 +27,48 @@ from trialscope.streaming.feeds import feed_glob
 from trialscope.streaming.upsert import TotalsSpec, apply_batch, prepare_totals, read_totals
 
 GOAL_SECONDS, GOAL_DAYS = 3600.0, 30
+#: Users share a state with others: each call of the update costs milliseconds, however few views it gets.
+USER_GROUPS = 4096
+WATCHED = ["user_uid", "micros", "sum"]
 ALERTS = "user_uid long, create_time timestamp_ntz, trial_end timestamp_ntz, micros long"
 
 
-def first_reach(watched: dict[int, float], goal: float) -> int | None:
-    """The earliest moment by which ``goal`` seconds were watched, to the nearest millisecond of watching."""
-    total = 0.0
-    for moment in sorted(watched):
-        total += watched[moment]
-        if round(total, 3) >= goal:
-            return moment
-    return None
+def reach_moments(watched: pd.DataFrame, goal: float) -> pd.Series:
+    """The earliest moment by which each user watched ``goal`` seconds, to the nearest millisecond of watching.
+
+    ``watched`` is sorted by user and moment. Users who did not get so far are left out.
+    """
+    total = watched.groupby("user_uid")["sum"].cumsum()
+    return watched[total.round(3) >= goal].groupby("user_uid")["micros"].first()
 
 
 def goal_moments(views: DataFrame, users: DataFrame, goal: float = GOAL_SECONDS, days: int = GOAL_DAYS) -> DataFrame:
     """A stream of (user_uid, create_time, trial_end, micros): when users reach the goal, counted from their start.
 
-    Only views in the first ``days`` x 24 hours of the trial count. A user is sent again when a
-    late view brings the moment forward.
+    ``users`` has one row per user. Only views in the first ``days`` x 24 hours of the trial count.
+    A user is sent again when a late view brings the moment forward.
     """
     micros = micros_between("create_time", "view_date")
     counted = views.where(F.col("sum") > 0).join(users.select("user_uid", "create_time", "trial_end"),
                                                  F.col("uid") == F.col("user_uid")).withColumn("micros", micros)
     counted = counted.where((F.col("micros") >= 0) & (F.col("micros") < days * 86_400_000_000))
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watched = dict(zip(*state.get)) if state.exists else {}
-        before = first_reach(watched, goal)
-        for rows in batches:
-            for moment, seconds in rows.groupby("micros")["sum"].sum().items():
-                watched[moment] = watched.get(moment, 0.0) + seconds
-        reached = first_reach(watched, goal)
-        kept = sorted(m for m in watched if reached is None or m <= reached)
-        state.update((kept, [watched[m] for m in kept]))
-        if reached != before:
-            yield pd.DataFrame({"user_uid": [key[0]], "create_time": [key[1]], "trial_end": [key[2]], "micros": [reached]})
-
-    return counted.select("user_uid", "create_time", "trial_end", "micros", "sum").groupBy(
-        "user_uid", "create_time", "trial_end").applyInPandasWithState(
-        update, ALERTS, "moments array<long>, seconds array<double>", "update", GroupStateTimeout.NoTimeout)
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(batches)
+        known = pd.DataFrame(dict(zip(WATCHED, state.get if state.exists else ([], [], []))))
+        known = known.astype({"user_uid": "int64", "micros": "int64", "sum": "float64"})
+        watched = pd.concat([known, new[WATCHED]]).groupby(["user_uid", "micros"], as_index=False)["sum"].sum()
+        before, reached = reach_moments(known, goal), reach_moments(watched, goal)
+        kept = watched[~(watched["micros"] > watched["user_uid"].map(reached))]
+        state.update(tuple(kept[c].tolist() for c in WATCHED))
+        moved = reached[reached != before.reindex(reached.index)]
+        if len(moved):
+            trials = new.drop_duplicates("user_uid").set_index("user_uid")[["create_time", "trial_end"]]
+            yield trials.loc[moved.index].assign(micros=moved).reset_index()
+
+    group = F.pmod(F.xxhash64("user_uid"), F.lit(USER_GROUPS)).alias("users")
+    return counted.select(group, "user_uid", "create_time", "trial_end", "micros", "sum").groupBy("users").applyInPandasWithState(
+        update, ALERTS, "user_uid array<long>, moments array<long>, seconds array<double>", "update", GroupStateTimeout.NoTimeout)
 
 
 def alert_table() -> TotalsSpec:
