@@ -22,6 +22,12 @@ def test_segments_are_fitted_at_the_same_time(spark):
     assert [r["user_uid"] for r in mj.per_segment(rows, fit).collect()] == [3]
 
 
+def test_training_tables_get_few_partitions(spark):
+    rows = spark.range(150_000).withColumnRenamed("id", "user_uid")
+    stored = mj.fixed_layout(rows)
+    assert stored.rdd.getNumPartitions() == 8 and stored.count() == 150_000
+
+
 def test_search_and_summary(spark):
     d = sf_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="search-")
